@@ -53,15 +53,20 @@ def rent_burden(rent="median_gross_rent", income="median_income") -> Column:
     return ratio_round1(col(rent) * F.lit(1200), col(income))
 
 
-def mean_round1(*cols) -> Column:
-    """Unweighted mean of the columns, NULL if any is NULL, rounded to one decimal."""
+def mean_exact1(*cols) -> Column:
+    """Unweighted mean of the columns as a decimal rounded to one place; NULL if any is NULL."""
     total = exact(cols[0])
     for c in cols[1:]:
         total = total + exact(c)
-    weight = F.lit(Decimal(1) / Decimal(len(cols)))
-    if Decimal(1) / Decimal(len(cols)) * len(cols) != 1:
-        raise ValueError("mean_round1 needs a count whose reciprocal is a finite decimal")
-    return round1(total * weight)
+    weight = Decimal(1) / Decimal(len(cols))
+    if weight * len(cols) != 1:
+        raise ValueError("a mean needs a count whose reciprocal is a finite decimal")
+    return F.round(total * F.lit(weight), 1)
+
+
+def mean_round1(*cols) -> Column:
+    """Unweighted mean of the columns, NULL if any is NULL, rounded to one decimal."""
+    return mean_exact1(*cols).cast("double")
 
 
 HARDSHIP_FOUR = ("poverty_rate", "unemployment_rate", "uninsured_rate", "no_vehicle_pct")
@@ -73,6 +78,17 @@ def hardship_four(prefix: str = "") -> Column:
     return mean_round1(*[prefix + c for c in HARDSHIP_FOUR])
 
 
+def hardship_four_exact(prefix: str = "") -> Column:
+    """Four-term hardship as a one-place decimal, for exact sums of rounded rows."""
+    return mean_exact1(*[prefix + c for c in HARDSHIP_FOUR])
+
+
+def rent_burden_exact(rent="median_gross_rent", income="median_income") -> Column:
+    """Rent burden as a one-place decimal, for exact sums of rounded rows."""
+    ratio = F.try_divide((col(rent) * F.lit(1200)).cast("decimal(18,0)"), col(income).cast("decimal(18,0)"))
+    return F.round(ratio, 1)
+
+
 def hardship_five(prefix: str = "") -> Column:
     """Five-term hardship: the four terms plus the food-aid rate, divided by five."""
     return mean_round1(*[prefix + c for c in HARDSHIP_FIVE])

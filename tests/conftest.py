@@ -68,15 +68,28 @@ def rows_of(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    if isinstance(x, dict) and isinstance(y, dict):
+        return x.keys() == y.keys() and all(_close(x[k], y[k]) for k in x)
+    return x == y
+
+
 def assert_same_rows(actual, expected, ordered=False):
-    """Compare two row lists as multisets (or in order), floats to 6 places."""
-    a = [tuple(_norm(v) for v in r) for r in actual]
-    e = [tuple(_norm(v) for v in r) for r in expected]
+    """Compare two row lists as multisets (or in order); floats to a relative 1e-9."""
+    a = [tuple(r) for r in actual]
+    e = [tuple(r) for r in expected]
     if not ordered:
-        a, e = sorted(a, key=_key), sorted(e, key=_key)
+        a = sorted(a, key=lambda r: _key(tuple(_norm(v) for v in r)))
+        e = sorted(e, key=lambda r: _key(tuple(_norm(v) for v in r)))
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert _close(x, y), f"{x} != {y}"
 
 
 def assert_matches_sql(df, duck_con, sql, ordered=False):
