@@ -25,12 +25,21 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+@dataclass(frozen=True)
+class Written:
+    """What one commit wrote: its row count and the folder holding those rows."""
+
+    rows: int
+    path: str | None
+
+
 class TableStore:
     """Versioned Parquet tables under one folder (local, HDFS or object store)."""
 
@@ -151,14 +160,21 @@ class TableStore:
         ordered.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(observed.get["rows"])
 
+    def read_written(self, name: str, written: Written) -> DataFrame:
+        """Only the rows one commit wrote, with the table's schema."""
+        schema = self.schema(name)
+        if written.path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(written.path).select(*schema.fieldNames())
+
     def append(self, name: str, df: DataFrame, txn: str | None = None,
-               meta: dict | None = None) -> int:
-        """Append rows as one commit; returns the number of rows written."""
+               meta: dict | None = None) -> Written:
+        """Append rows as one commit; returns what was written."""
         version = self.current(name)
         if version is None:
             raise KeyError(f"no table {name!r} in {self.location}")
         if txn is not None and txn in version.get("txns", []):
-            return 0
+            return Written(0, None)
         schema = T.StructType.fromJson(json.loads(version["schema"]))
         path, rows = self._write(name, df, schema)
         new = {
@@ -169,18 +185,18 @@ class TableStore:
             "txns": (version.get("txns", []) + ([txn] if txn else []))[-1000:],
         }
         self._commit(name, new, version["number"])
-        return rows
+        return Written(rows, path)
 
     def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
-                txn: str | None = None, meta: dict | None = None) -> int:
-        """Replace the whole table as one commit; returns the number of rows written.
+                txn: str | None = None, meta: dict | None = None) -> Written:
+        """Replace the whole table as one commit; returns what was written.
 
         ``df`` may read the table itself: the new rows are fully written
         before the new version becomes visible.
         """
         version = self.current(name)
         if version is not None and txn is not None and txn in version.get("txns", []):
-            return 0
+            return Written(0, None)
         if schema is None:
             if version is None:
                 raise KeyError(f"no table {name!r} in {self.location}; pass a schema")
@@ -194,7 +210,7 @@ class TableStore:
             "txns": ((version or {}).get("txns", []) + ([txn] if txn else []))[-1000:],
         }
         self._commit(name, new, None if version is None else version["number"])
-        return rows
+        return Written(rows, path)
 
     def rows(self, name: str) -> int | None:
         """Row count recorded by the newest commit, when every part was written here."""
