@@ -201,17 +201,21 @@ def choose_per_area_year(mapped: DataFrame) -> DataFrame:
     return mapped.groupBy("area_code", "year").agg(*pick.values())
 
 
-def panel_from_choices(grid: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Grid rows with the chosen responses' metrics and outcomes ('missing' when none)."""
-    joined = grid.join(chosen, ["area_code", "year"], "left")
+def panel_columns(chosen: DataFrame) -> DataFrame:
+    """Panel rows from per-(area, year) choices: metrics and outcomes ('missing' when none)."""
     metrics = [F.coalesce(*[F.col(f"{e}.{m}") for e in ENDPOINTS]).alias(m) for m in METRICS]
-    return joined.select(
+    return chosen.select(
         "area_code", F.col("year").cast("int").alias("year"), *metrics,
         F.coalesce(F.col("subject.outcome"), F.lit("missing")).alias("subject_outcome"),
         F.coalesce(F.col("profile.outcome"), F.lit("missing")).alias("profile_outcome"),
     )
 
 
+def panel_from_choices(grid: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Grid rows with the chosen responses' metrics and outcomes ('missing' when none)."""
+    return panel_columns(grid.join(chosen, ["area_code", "year"], "left"))
+
+
 def collect_panel(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Landed responses to a clean panel: every area times every year, one row each."""
     areas, years = _areas_years(responses)

@@ -124,12 +124,16 @@ class TableStore:
             raise KeyError(f"no table {name!r} in {self.location}")
         return T.StructType.fromJson(json.loads(version["schema"]))
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed version of a table, with its declared schema."""
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The newest committed version of a table, with its declared schema.
+
+        A wider ``schema`` also reads extra columns stored beside the table's
+        own (NULL in files written without them).
+        """
         version = self.current(name)
         if version is None:
             raise KeyError(f"no table {name!r} in {self.location}")
-        schema = T.StructType.fromJson(json.loads(version["schema"]))
+        schema = schema or T.StructType.fromJson(json.loads(version["schema"]))
         if not version["paths"]:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(*version["paths"])
@@ -153,10 +157,11 @@ class TableStore:
         self._commit(name, version, None)
         return True
 
-    def _write(self, name: str, df: DataFrame, schema: T.StructType) -> tuple[str, int]:
+    def _write(self, name: str, df: DataFrame, schema: T.StructType,
+               extra: list[str] | None = None) -> tuple[str, int]:
         path = self._new_data_dir(name)
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *(extra or []))
         ordered.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(observed.get["rows"])
 
@@ -168,15 +173,20 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(written.path).select(*schema.fieldNames())
 
     def append(self, name: str, df: DataFrame, txn: str | None = None,
-               meta: dict | None = None) -> Written:
-        """Append rows as one commit; returns what was written."""
+               meta: dict | None = None, extra: list[str] | None = None) -> Written:
+        """Append rows as one commit; returns what was written.
+
+        ``extra`` columns are stored in the new files beside the table's
+        columns; readers of the table never see them, but ``read_written``
+        with a wider schema can.
+        """
         version = self.current(name)
         if version is None:
             raise KeyError(f"no table {name!r} in {self.location}")
         if txn is not None and txn in version.get("txns", []):
             return Written(0, None)
         schema = T.StructType.fromJson(json.loads(version["schema"]))
-        path, rows = self._write(name, df, schema)
+        path, rows = self._write(name, df, schema, extra)
         new = {
             "schema": version["schema"],
             "paths": version["paths"] + [path],
