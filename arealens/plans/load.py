@@ -96,13 +96,8 @@ def load_facts_skip_existing(spark: SparkSession, root: str, warehouse: str | No
     return store.read_written("socio_facts", written)
 
 
-def refresh_extract(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Full snapshot of the facts for the dashboard, replacing the previous one at once.
-
-    Records the row count (in the snapshot's commit) and the distinct count
-    of every column (as the ``extract_profile`` table).
-    """
-    store = open_warehouse(spark, root, warehouse)
+def refresh_snapshot(store: TableStore) -> DataFrame:
+    """Replace the ``extract`` snapshot with all facts, recording its row count and profile."""
     snapshot = store.replace("extract", store.read("socio_facts"), schema=FACT_SCHEMA)
     profile = FO.profile_columns(store.read("extract"))
     store.replace("extract_profile", profile, schema=profile.schema,
@@ -111,6 +106,15 @@ def refresh_extract(spark: SparkSession, root: str, warehouse: str | None = None
     return store.read("extract")
 
 
+def refresh_extract(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Full snapshot of the facts for the dashboard, replacing the previous one at once.
+
+    Records the row count (in the snapshot's commit) and the distinct count
+    of every column (as the ``extract_profile`` table).
+    """
+    return refresh_snapshot(open_warehouse(spark, root, warehouse))
+
+
 def panel_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the facts as a CSV folder with a header and read them back with the declared schema."""
     out = out or fresh_dir(spark, "facts-csv")
