@@ -159,24 +159,31 @@ def income_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def metric_correlation(facts: DataFrame) -> DataFrame:
-    """Pearson correlation of every metric pair across areas, per year, in one pass."""
+    """Pearson correlation of every metric pair across areas, per year.
+
+    Each area-year row is expanded into its 55 (metric_a, metric_b) pairs and
+    aggregated per (year, pair) with small, code-generated aggregates. A pair
+    is used only where both values are present; the correlation is NULL for
+    fewer than two such areas or a constant metric.
+    """
     values = area_year_values(facts)
-    aggs, entries = [], []
-    for i, (a, b) in enumerate(combinations(sorted(METRICS), 2)):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.count(F.when(both, 1)).alias(f"_n{i}"),
-            F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"_c{i}"),
-            F.var_pop(F.when(both, F.col(a))).alias(f"_va{i}"),
-            F.var_pop(F.when(both, F.col(b))).alias(f"_vb{i}"),
-        ]
-        defined = (F.col(f"_n{i}") >= 2) & (F.col(f"_va{i}") > 0) & (F.col(f"_vb{i}") > 0)
-        entries.append(F.struct(
-            F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"),
-            F.col(f"_n{i}").alias("pairs"),
-            F.when(defined, F.col(f"_c{i}")).alias("correlation"),
-        ))
-    return values.groupBy("year_id").agg(*aggs).select("year_id", F.inline(F.array(*entries)))
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"),
+                 F.col(a).alias("a"), F.col(b).alias("b"))
+        for a, b in combinations(sorted(METRICS), 2)
+    ])
+    long = values.select("year_id", F.inline(pairs))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    stats = long.groupBy("year_id", "metric_a", "metric_b").agg(
+        F.count(F.when(both, 1)).alias("pairs"),
+        F.corr(a, b).alias("_c"),
+        F.var_pop(a).alias("_va"),
+        F.var_pop(b).alias("_vb"),
+    )
+    defined = (F.col("pairs") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
+    return stats.select("year_id", "metric_a", "metric_b", "pairs",
+                        F.when(defined, F.col("_c")).alias("correlation"))
 
 
 def metric_trend_slope(facts: DataFrame) -> DataFrame:

@@ -258,11 +258,15 @@ def run_summary(responses: DataFrame) -> DataFrame:
     )
 
 
-def distinct_areas(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct areas with an ok response per year and endpoint (HyperLogLog++)."""
+def distinct_areas(responses: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct areas with an ok response per year and endpoint.
+
+    One mergeable HLL sketch per group (relative error about 0.8%), so the
+    comparison area's many repeats cost no more than any other area.
+    """
     ok = classify(responses).where(F.col("outcome") == F.lit("ok"))
     return ok.groupBy("year", "endpoint").agg(
-        F.approx_count_distinct("area_code", rsd).cast("double").alias("approx_areas")
+        F.hll_sketch_estimate(F.hll_sketch_agg("area_code", lg_k)).cast("double").alias("approx_areas")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
@@ -101,15 +101,29 @@ def cumulative_shares(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return sums.select("area_code", F.inline(F.array(*entries)))
 
 
-def profile_columns(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def sketch_distinct(c: Column, lg_k: int = 14) -> Column:
+    """Approximate distinct count from a mergeable HLL sketch (relative error about 0.8%).
+
+    Sketches take integers, strings and binary; other values are compared
+    through their exact text form.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def _sketchable(df: DataFrame, name: str) -> Column:
+    kind = dict(df.dtypes)[name]
+    return F.col(name) if kind in ("int", "bigint", "string", "binary") else F.col(name).cast("string")
+
+
+def profile_columns(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct values per column, a NULL counting as one value.
 
-    The exact form uses ``count_distinct``; the approximate form uses
-    HyperLogLog++ sketches, one pass with no per-value shuffle.
+    The exact form uses ``count_distinct``; the approximate form merges one
+    HLL sketch per column in a single pass, with no per-value shuffle.
     """
     aggs = []
     for name in df.columns:
-        distinct = F.approx_count_distinct(name, rsd) if approximate else F.count_distinct(name)
+        distinct = sketch_distinct(_sketchable(df, name)) if approximate else F.count_distinct(name)
         has_null = F.max(F.when(F.col(name).isNull(), 1).otherwise(0))
         aggs.append((distinct + has_null).alias(name))
     wide = df.agg(*aggs)
