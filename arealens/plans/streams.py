@@ -33,15 +33,21 @@ def landing_glob(root: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_outcome_monitor(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Streaming count of landed responses per fetch hour, endpoint and outcome."""
-    store = stream_outcomes(spark, landing_glob(root, "survey_responses"), location)
+    store = stream_outcomes(spark, landing_glob(root, "survey_responses"), location,
+                            spread=_cores(spark))
     return store.read(COUNTS_TABLE)
 
 
 def stream_panel_upsert(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Streaming collection: the panel kept current by upserts per area and year."""
-    store = stream_panel(spark, landing_glob(root, "survey_responses"), catalog(spark, root), location)
+    store = stream_panel(spark, landing_glob(root, "survey_responses"), catalog(spark, root), location,
+                         spread=_cores(spark))
     return store.read(PANEL_TABLE)
 
 
@@ -81,7 +87,8 @@ def resume_collect(spark: SparkSession, root: str, location: str | None = None,
     base = location or fresh_dir(spark, "collect")
     store = stream_panel(spark, source or landing_glob(root, "survey_responses"), catalog(spark, root),
                          location=f"{base}/state", checkpoint=f"{base}/checkpoint",
-                         max_files_per_trigger=max_files_per_trigger, progress=progress)
+                         max_files_per_trigger=max_files_per_trigger, progress=progress,
+                         spread=None if source else _cores(spark))
     version = store.current(PANEL_TABLE)["number"]
     out = f"{base}/panel-v{version}"
     jvm = spark.sparkContext._jvm

@@ -14,16 +14,19 @@ Progress = Callable[[str, int], None]
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
     """A stream of Parquet files landing under ``path`` (a folder or a glob).
 
     Files are taken in arrival order; the checkpoint of the query that reads
-    the stream records which files were taken, so none is read twice.
+    the stream records which files were taken, so none is read twice. With
+    ``spread``, each micro-batch is redistributed over that many partitions,
+    for sources that land few, large files.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream.repartition(spread) if spread else stream
 
 
 def idempotent_batches(checkpoint: str, handler: Callable[[DataFrame, str], None],

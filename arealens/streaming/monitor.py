@@ -55,12 +55,12 @@ def upsert_counts(store: TableStore, changed: DataFrame, txn: str) -> None:
 
 def stream_outcomes(spark: SparkSession, source: str, location: str | None = None,
                     checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                    progress: Progress | None = None) -> TableStore:
+                    progress: Progress | None = None, spread: int | None = None) -> TableStore:
     """Run the monitor over everything landed so far; returns the store holding the counts."""
     base = location or fresh_dir(spark, "outcome-monitor")
     store = TableStore(spark, base)
     store.create(COUNTS_TABLE, COUNTS_SCHEMA)
-    counts = hourly_outcomes(file_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger))
+    counts = hourly_outcomes(file_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger, spread))
     checkpoint = checkpoint or f"{base}/_checkpoint"
     query = (
         counts.writeStream.outputMode("update")

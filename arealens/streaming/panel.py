@@ -63,10 +63,10 @@ def upsert_panel(store: TableStore, changed: DataFrame, txn: str) -> None:
 
 def start_panel_stream(spark: SparkSession, source: str, catalog: C.Catalog, store: TableStore,
                        checkpoint: str, max_files_per_trigger: int | None = None,
-                       progress: Progress | None = None):
+                       progress: Progress | None = None, spread: int | None = None):
     """Start the streaming upsert of the panel; returns the running query."""
     store.create(PANEL_TABLE, PANEL_SCHEMA)
-    responses = file_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger)
+    responses = file_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger, spread)
     choices = panel_choices(responses, catalog)
 
     def handle(batch: DataFrame, txn: str) -> None:
@@ -83,7 +83,7 @@ def start_panel_stream(spark: SparkSession, source: str, catalog: C.Catalog, sto
 
 def stream_panel(spark: SparkSession, source: str, catalog: C.Catalog, location: str | None = None,
                  checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                 progress: Progress | None = None) -> TableStore:
+                 progress: Progress | None = None, spread: int | None = None) -> TableStore:
     """Run the panel stream over everything landed so far; returns the store holding the panel.
 
     Restarting with the same ``location`` and ``checkpoint`` resumes where the
@@ -92,6 +92,7 @@ def stream_panel(spark: SparkSession, source: str, catalog: C.Catalog, location:
     base = location or fresh_dir(spark, "panel-stream")
     store = TableStore(spark, base)
     query = start_panel_stream(spark, source, catalog, store, checkpoint or f"{base}/_checkpoint",
-                               max_files_per_trigger=max_files_per_trigger, progress=progress)
+                               max_files_per_trigger=max_files_per_trigger, progress=progress,
+                               spread=spread)
     run_available(query)
     return store
