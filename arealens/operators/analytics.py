@@ -204,3 +204,27 @@ def metric_by_year_wide(facts: DataFrame, metric: str = "poverty_rate", years=WI
         F.max(F.when(F.col("year_id") == F.lit(y), F.col(metric))).cast("double").alias(f"value_{y}")
         for y in years
     ])
+
+
+def rent_burden_trend(facts: DataFrame, start: int = 2019, end: int = 2022) -> DataFrame:
+    """Rent burden of each area in two survey years and its change in percentage points.
+
+    Burden per area and year uses the largest rent and income of that area
+    and year; the change is exact because both burdens carry one decimal.
+    """
+    values = area_year_values(facts, ["median_gross_rent", "median_income"])
+    burden = values.select(
+        "area_code", "year_id",
+        N.rent_burden_exact("median_gross_rent", "median_income").alias("_burden"),
+    )
+
+    def at(year):
+        return F.max(F.when(F.col("year_id") == F.lit(year), F.col("_burden")))
+
+    per_area = burden.groupBy("area_code").agg(at(start).alias("_s"), at(end).alias("_e"))
+    return per_area.select(
+        "area_code",
+        F.col("_s").cast("double").alias("burden_start"),
+        F.col("_e").cast("double").alias("burden_end"),
+        (F.col("_e") - F.col("_s")).cast("double").alias("change"),
+    )

@@ -239,6 +239,22 @@ def refetch_list(responses: DataFrame) -> DataFrame:
     )
 
 
+def panel_coverage(responses: DataFrame) -> DataFrame:
+    """Per year and endpoint: grid keys, keys with an ok response, and their percent."""
+    areas, years = _areas_years(responses)
+    grid = _explode_years(areas, years).withColumn(
+        "endpoint", F.explode(F.array(*[F.lit(e) for e in ENDPOINTS])))
+    keyed = classify(responses).groupBy("area_code", "year", "endpoint").agg(
+        F.max(F.col("outcome") == F.lit("ok")).alias("any_ok"))
+    joined = grid.join(keyed, ["area_code", "year", "endpoint"], "left")
+    counts = joined.groupBy("year", "endpoint").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("any_ok"), 1)).alias("ok_keys"),
+    )
+    return counts.withColumn(
+        "coverage_pct", N.ratio_round1(F.col("ok_keys") * F.lit(100), F.col("keys")))
+
+
 def run_summary(responses: DataFrame) -> DataFrame:
     """Per collection run: responses, ok and failed ones, retries and late landings."""
     micros = F.expr("timestampdiff(MICROSECOND, fetched_at, landed_at)")

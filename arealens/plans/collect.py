@@ -77,6 +77,11 @@ def refetch_list(spark: SparkSession, root: str) -> DataFrame:
     return C.refetch_list(responses(spark, root))
 
 
+def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and endpoint: how much of the request grid has an ok response."""
+    return C.panel_coverage(responses(spark, root))
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per collection run: responses, outcomes, retries and late landings."""
     return C.run_summary(responses(spark, root))

@@ -93,3 +93,17 @@ def test_strict_json_shapes(spark):
     for i, (_, _, outcome, record) in enumerate(cases):
         assert got[i] == (outcome, record), (i, got[i])
     assert RF.OUTCOMES
+
+
+def test_panel_coverage(spark, scale):
+    root, con = scale
+    rows, _ = B.load(con)
+    areas = {r[2] for r in rows}
+    years = {r[3] for r in rows}
+    ok = {(r[2], r[3], r[4]) for r in rows if B.decode(r[6], r[7])[0] == "ok"}
+    want = []
+    for y in years:
+        for e in ("subject", "profile"):
+            n = sum(1 for a in areas if (a, y, e) in ok)
+            want.append((y, e, len(areas), n, float(int(n * 1000 / len(areas) + 0.5)) / 10))
+    assert_same_rows(P.panel_coverage(spark, root).collect(), want)
