@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from arealens.functions import numeric as N
 from arealens.functions import responses as RF
 from arealens.schema import ENDPOINTS, METRICS, PROFILE_METRICS, SUBJECT_METRICS
-from arealens.session import bounded_values
+from arealens.session import bounded_values, spread
 
 # Largest catalog and year domain planned on the driver; both are configuration.
 MAX_CATALOG_ROWS = 10_000
@@ -114,8 +114,12 @@ def catalog_resolution(catalog: DataFrame, years: DataFrame) -> DataFrame:
 # -- responses ---------------------------------------------------------------
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Responses with ``outcome`` and, for ok ones, the decoded ``record`` map."""
-    parsed = responses.withColumn("_cells", RF.cells("body"))
+    """Responses with ``outcome`` and, for ok ones, the decoded ``record`` map.
+
+    Under-partitioned input is spread over the cluster first, since decoding
+    is the heaviest per-row work of the pipeline.
+    """
+    parsed = spread(responses).withColumn("_cells", RF.cells("body"))
     parsed = parsed.withColumn("outcome", RF.outcome("status", "body", "_cells"))
     ok = F.col("outcome") == F.lit("ok")
     parsed = parsed.withColumn("_entries", F.when(ok, RF.entries("_cells")))
@@ -180,17 +184,40 @@ def map_variables(classified: DataFrame, catalog: Catalog, metrics=METRICS) -> D
     return classified.select(*classified.columns, *cols)
 
 
-def _areas_years(responses: DataFrame) -> tuple[DataFrame, list[int]]:
+def _years(responses: DataFrame) -> list[int]:
     years = bounded_values(responses, "year", MAX_YEARS)
     if years is None:
         raise ValueError(f"more than {MAX_YEARS} distinct survey years")
-    return responses.select("area_code").distinct(), years
+    return years
 
 
 def _explode_years(areas: DataFrame, years: list[int]) -> DataFrame:
     return areas.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")))
 
 
+def expand_grid(keyed: DataFrame, payload: list[str], axes: dict[str, list]) -> DataFrame:
+    """One row per area of ``keyed`` and every combination of the axis values.
+
+    ``keyed`` holds at most one row per (area, axis keys). Its rows are
+    gathered per area into a map keyed by the axis values: the map holds at
+    most one entry per combination (a few survey years times endpoints), so
+    no area, however hot, gathers more than that. Combinations without a
+    row get NULL payload. This replaces a grid join.
+    """
+    keys = list(axes)
+    per_area = keyed.groupBy("area_code").agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            F.struct(*[F.col(k) for k in keys]).alias("k"),
+            F.struct(*[F.col(p) for p in payload]).alias("v"),
+        ))).alias("_by_key")
+    )
+    grid = per_area
+    for k, values in axes.items():
+        grid = grid.withColumn(k, F.explode(F.array(*[F.lit(v) for v in values])))
+    found = F.try_element_at(F.col("_by_key"), F.struct(*[F.col(k) for k in keys]))
+    return grid.select("area_code", *keys, *[found[p].alias(p) for p in payload])
+
+
 def choose_per_area_year(mapped: DataFrame) -> DataFrame:
     """Per (area, year): the chosen subject and profile responses with cleaned metrics."""
     payload = [N.clean_number(m).alias(m) for m in METRICS]
@@ -211,28 +238,20 @@ def panel_columns(chosen: DataFrame) -> DataFrame:
     )
 
 
-def panel_from_choices(grid: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Grid rows with the chosen responses' metrics and outcomes ('missing' when none)."""
-    return panel_columns(grid.join(chosen, ["area_code", "year"], "left"))
-
-
 def collect_panel(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Landed responses to a clean panel: every area times every year, one row each."""
-    areas, years = _areas_years(responses)
+    years = _years(responses)
     chosen = choose_per_area_year(map_variables(classify(responses), catalog))
-    return panel_from_choices(_explode_years(areas, years), chosen)
+    return panel_columns(expand_grid(chosen, ENDPOINTS, {"year": years}))
 
 
 def refetch_list(responses: DataFrame) -> DataFrame:
     """Grid keys (area, year, endpoint) with no ok response, and their last outcome."""
-    areas, years = _areas_years(responses)
-    grid = _explode_years(areas, years).withColumn(
-        "endpoint", F.explode(F.array(*[F.lit(e) for e in ENDPOINTS])))
     keyed = classify(responses).groupBy("area_code", "year", "endpoint").agg(
         F.max(F.col("outcome") == F.lit("ok")).alias("any_ok"),
         F.max(F.struct("fetched_at", "response_id", "outcome")).alias("_last"),
     )
-    joined = grid.join(keyed, ["area_code", "year", "endpoint"], "left")
+    joined = expand_grid(keyed, ["any_ok", "_last"], {"year": _years(responses), "endpoint": ENDPOINTS})
     return joined.where(~F.coalesce(F.col("any_ok"), F.lit(False))).select(
         "area_code", "year", "endpoint",
         F.coalesce(F.col("_last.outcome"), F.lit("missing")).alias("last_outcome"),
@@ -241,12 +260,9 @@ def refetch_list(responses: DataFrame) -> DataFrame:
 
 def panel_coverage(responses: DataFrame) -> DataFrame:
     """Per year and endpoint: grid keys, keys with an ok response, and their percent."""
-    areas, years = _areas_years(responses)
-    grid = _explode_years(areas, years).withColumn(
-        "endpoint", F.explode(F.array(*[F.lit(e) for e in ENDPOINTS])))
     keyed = classify(responses).groupBy("area_code", "year", "endpoint").agg(
         F.max(F.col("outcome") == F.lit("ok")).alias("any_ok"))
-    joined = grid.join(keyed, ["area_code", "year", "endpoint"], "left")
+    joined = expand_grid(keyed, ["any_ok"], {"year": _years(responses), "endpoint": ENDPOINTS})
     counts = joined.groupBy("year", "endpoint").agg(
         F.count(F.lit(1)).alias("keys"),
         F.count(F.when(F.col("any_ok"), 1)).alias("ok_keys"),

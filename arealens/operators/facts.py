@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
-from arealens.operators.values import area_year_values, bounds_by, scaled, to_long
+from arealens.operators.values import area_year_values, bounds_by, scaled, scaled_to_range, to_long
 from arealens.schema import DEFAULT_BENCHMARK, DEFAULT_YEAR, FACT_SCHEMA, METRICS
 
 
@@ -74,10 +74,7 @@ def scale_per_measure(facts: DataFrame) -> DataFrame:
 
 def scale_shared(facts: DataFrame) -> DataFrame:
     """Each value placed on one range shared by all measures."""
-    long = long_measures(facts)
-    lo = long.select(F.min("value")).scalar()
-    hi = long.select(F.max("value")).scalar()
-    return long.withColumn("scaled", scaled(F.col("value"), lo, hi))
+    return scaled_to_range(long_measures(facts), "value")
 
 
 def cumulative_shares(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -49,6 +49,21 @@ def scaled(value: Column, lo: Column, hi: Column) -> Column:
     return F.when(value.isNotNull() & (hi != lo), (value - lo) / (hi - lo))
 
 
+def scaled_to_range(df: DataFrame, value: str, name: str = "scaled") -> DataFrame:
+    """Add ``name``: ``value`` placed in the range of all its non-NULL values.
+
+    The range is one scalar subquery (least and greatest together), computed
+    once with partial aggregation and bound to a single column, so there is
+    no cross join and no second pass per reference.
+    """
+    bounds = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    return (
+        df.withColumn("_range", bounds)
+        .withColumn(name, scaled(F.col(value), F.col("_range.lo"), F.col("_range.hi")))
+        .drop("_range")
+    )
+
+
 def conditional_max(value: str, key: str, wanted, alias: str) -> Column:
     """The largest ``value`` among rows whose ``key`` equals ``wanted``."""
     return F.max(F.when(F.col(key) == F.lit(wanted), F.col(value))).alias(alias)

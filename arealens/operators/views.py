@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
-from arealens.operators.values import manual_position, scaled
+from arealens.operators.values import manual_position, scaled_to_range
 from arealens.schema import DEFAULT_YEAR
 
 
@@ -86,9 +86,7 @@ def hardship(facts: DataFrame, year: int = DEFAULT_YEAR, order=()) -> DataFrame:
 def hardship_map(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Four-term hardship per area with its intensity scaled to that year's range."""
     per_area = _hardship_by_area(facts.where(F.col("area_code").isNotNull()), year)
-    lo = per_area.select(F.min("hardship_index")).scalar()
-    hi = per_area.select(F.max("hardship_index")).scalar()
-    return per_area.withColumn("intensity", scaled(F.col("hardship_index"), lo, hi))
+    return scaled_to_range(per_area, "hardship_index", "intensity")
 
 
 def income(facts: DataFrame) -> DataFrame:
@@ -135,10 +133,8 @@ def heatmap(facts: DataFrame, year: int = DEFAULT_YEAR, order=()) -> DataFrame:
     sums = _year(facts, year).groupBy("area_code").agg(*[F.sum(c).alias(c) for c in HEATMAP_MEASURES])
     rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in HEATMAP_MEASURES])
     long = sums.select("area_code", F.inline(rows))
-    lo = long.select(F.min("value")).scalar()
-    hi = long.select(F.max("value")).scalar()
     return (
-        long.withColumn("scaled", scaled(F.col("value"), lo, hi))
+        scaled_to_range(long, "value")
         .withColumn("position", manual_position(F.col("area_code"), list(order)))
         .orderBy(F.col("position").asc_nulls_last(), _by_area(), "measure")
     )

@@ -9,7 +9,6 @@ one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,10 +53,15 @@ def bounded_values(df: DataFrame, column: str, limit: int) -> list | None:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the rare helper that needs a plain path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before heavy per-row work.
+
+    A large table arrives in many splits and is left as it is; a table stored
+    as a few big row groups would otherwise be processed by a few tasks while
+    the other cores wait. Streaming inputs are left to the stream's own
+    partitioning.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

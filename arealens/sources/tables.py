@@ -27,17 +27,6 @@ def facts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "socio_facts")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's parallelism before heavy per-row work.
-
-    A large landing table arrives in many splits and is left as it is; a
-    table stored as a few big row groups would otherwise be decoded by a
-    few tasks while the other cores wait.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def responses(spark: SparkSession, root: str) -> DataFrame:
-    """The landed survey responses, spread for decoding."""
-    return spread(read_table(spark, root, "survey_responses"))
+    """The landed survey responses."""
+    return read_table(spark, root, "survey_responses")

@@ -107,3 +107,82 @@ def test_panel_coverage(spark, scale):
             n = sum(1 for a in areas if (a, y, e) in ok)
             want.append((y, e, len(areas), n, float(int(n * 1000 / len(areas) + 0.5)) / 10))
     assert_same_rows(P.panel_coverage(spark, root).collect(), want)
+
+
+def _by_key(con):
+    rows, _ = B.load(con)
+    keys = {}
+    for r in rows:
+        outcome, _ = B.decode(r[6], r[7])
+        keys.setdefault((r[2], r[3], r[4]), []).append((outcome == "ok", r[8], r[0], outcome))
+    return rows, keys
+
+
+def test_latest_responses(spark, scale):
+    root, con = scale
+    _, keys = _by_key(con)
+    want = [(*k, max(v)[2], max(v)[3], len(v)) for k, v in keys.items()]
+    assert_same_rows(P.latest_responses(spark, root).collect(), want)
+
+
+def test_refetch_list(spark, scale):
+    root, con = scale
+    rows, keys = _by_key(con)
+    areas, years = {r[2] for r in rows}, {r[3] for r in rows}
+    want = []
+    for a in areas:
+        for y in years:
+            for e in ("subject", "profile"):
+                got = keys.get((a, y, e))
+                if got and any(ok for ok, *_ in got):
+                    continue
+                last = max(((f, i, o) for _, f, i, o in got), default=None) if got else None
+                want.append((a, y, e, last[2] if last else "missing"))
+    assert_same_rows(P.refetch_list(spark, root).collect(), want)
+
+
+def test_run_summary(spark, scale):
+    root, con = scale
+    rows, _ = B.load(con)
+    runs = {}
+    for r in rows:
+        ok = B.decode(r[6], r[7])[0] == "ok"
+        delay = r[9] - r[8]
+        micros = (delay.days * 86400 + delay.seconds) * 1_000_000 + delay.microseconds
+        s = runs.setdefault(r[1], [0, 0, 0, 0, 0, None])
+        s[0] += 1
+        s[1] += ok
+        s[2] += not ok
+        s[3] += r[5] > 1
+        s[4] += micros > 86400 * 1_000_000
+        s[5] = micros if s[5] is None else max(s[5], micros)
+    want = [(k, v[0], v[1], v[2], v[3], v[4], int(v[5] / 1_000_000)) for k, v in runs.items()]
+    assert_same_rows(P.run_summary(spark, root).collect(), want)
+
+
+def test_catalog_resolution(spark, scale):
+    root, con = scale
+    rows, catalog = B.load(con)
+    years = {r[3] for r in rows}
+    types = {(c[0], c[1], c[2], c[3]): t for *c, t in con.sql(
+        "SELECT metric, endpoint, code, year, value_type FROM metric_catalog").fetchall()}
+    want = []
+    for m in {c[0] for c in catalog}:
+        for y in years:
+            c = B.resolve(catalog, m, y)
+            if c:
+                want.append((m, y, c[1], c[2], types[(c[0], c[1], c[2], c[3])]))
+    assert_same_rows(P.catalog_resolution(spark, root).collect(), want)
+
+
+def test_distinct_areas_within_bound(spark, scale):
+    root, con = scale
+    rows, _ = B.load(con)
+    exact = {}
+    for r in rows:
+        if B.decode(r[6], r[7])[0] == "ok":
+            exact.setdefault((r[3], r[4]), set()).add(r[2])
+    got = {(r[0], r[1]): r[2] for r in P.distinct_areas_approx(spark, root).collect()}
+    assert set(got) == set(exact)
+    for k, areas in exact.items():
+        assert abs(got[k] - len(areas)) <= 0.05 * len(areas), k
