@@ -43,18 +43,19 @@ def with_positions(df: DataFrame, order: list, name: str = "_pos",
         .checkpoint(eager=True)
     )
     counts = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[_PART]):
-        offsets[row[_PART]] = running
+        offsets.append((row[_PART], running))
         running += row["n"]
-    if offsets:
-        lookup = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-        offset = F.element_at(lookup, F.col(_PART))
-    else:
-        offset = F.lit(0)
+    # One row per partition: bounded by the partition count, so it is broadcast.
+    lookup = df.sparkSession.createDataFrame(offsets, f"{_PART} int, _offset long")
     base = F.lit(start) if isinstance(start, int) else start
     within = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return numbered.withColumn(name, base + offset + within + 1).drop(_PART, _ROW)
+    return (
+        numbered.join(F.broadcast(lookup), _PART, "left")
+        .withColumn(name, base + F.coalesce(F.col("_offset"), F.lit(0)) + within + 1)
+        .drop(_PART, _ROW, "_offset")
+    )
 
 
 def competition_rank_desc(df: DataFrame, groups: list[str], value: str,
