@@ -222,6 +222,59 @@ class TableStore:
         self._commit(name, new, None if version is None else version["number"])
         return Written(rows, path)
 
+    # -- bucketed tables -------------------------------------------------------
+    @staticmethod
+    def _bucket_of(path: str, column: str) -> int | None:
+        leaf = path.rstrip("/").rsplit("/", 1)[-1]
+        prefix = f"{column}="
+        return int(leaf[len(prefix):]) if leaf.startswith(prefix) else None
+
+    def read_buckets(self, name: str, column: str, buckets: list[int]) -> DataFrame:
+        """Only the rows stored under the given bucket values of ``column``."""
+        version = self.current(name)
+        if version is None:
+            raise KeyError(f"no table {name!r} in {self.location}")
+        schema = T.StructType.fromJson(json.loads(version["schema"]))
+        wanted = set(buckets)
+        paths = [p for p in version["paths"] if self._bucket_of(p, column) in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def replace_buckets(self, name: str, df: DataFrame, column: str, buckets: list[int],
+                        txn: str | None = None, meta: dict | None = None) -> Written:
+        """Replace the rows of the given buckets in one commit; other buckets stay as they are.
+
+        ``df`` holds the complete new rows of those buckets plus the bucket
+        column; each bucket is written to its own folder, so a later commit
+        can replace it alone.
+        """
+        version = self.current(name)
+        if version is None:
+            raise KeyError(f"no table {name!r} in {self.location}")
+        if txn is not None and txn in version.get("txns", []):
+            return Written(0, None)
+        schema = T.StructType.fromJson(json.loads(version["schema"]))
+        path = self._new_data_dir(name)
+        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], column)
+        (ordered.observe(observed, F.count(F.lit(1)).alias("rows"))
+         .write.partitionBy(column).parquet(path))
+        rows = int(observed.get["rows"])
+        written = [status.getPath().toString() for status in self._fs.listStatus(self._Path(path))
+                   if status.isDirectory() and status.getPath().getName().startswith(f"{column}=")]
+        touched = set(buckets)
+        kept = [p for p in version["paths"] if self._bucket_of(p, column) not in touched]
+        new = {
+            "schema": version["schema"],
+            "paths": kept + written,
+            "rows": None,
+            "meta": {**version.get("meta", {}), **(meta or {})},
+            "txns": (version.get("txns", []) + ([txn] if txn else []))[-1000:],
+        }
+        self._commit(name, new, version["number"])
+        return Written(rows, path)
+
     def rows(self, name: str) -> int | None:
         """Row count recorded by the newest commit, when every part was written here."""
         version = self.current(name)

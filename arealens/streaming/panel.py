@@ -25,6 +25,12 @@ from arealens.streaming.common import Progress, file_stream, idempotent_batches,
 
 PANEL_TABLE = "panel"
 KEYS = ["area_code", "year"]
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 16
+
+
+def bucket_of(area: F.Column, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(area), F.lit(buckets)).cast("int")
 
 
 def panel_choices(responses: DataFrame, catalog: C.Catalog) -> DataFrame:
@@ -37,11 +43,8 @@ def _panel_rows(choices: DataFrame) -> DataFrame:
     return C.panel_columns(choices)
 
 
-def _fill_grid(panel: DataFrame) -> DataFrame:
+def _fill_grid(panel: DataFrame, years: list[int]) -> DataFrame:
     """Rows for (area, year) pairs of the grid that the panel lacks, all 'missing'."""
-    years = bounded_values(panel, "year", C.MAX_YEARS)
-    if years is None:
-        raise ValueError(f"more than {C.MAX_YEARS} distinct survey years")
     grid = panel.select("area_code").distinct().withColumn(
         "year", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")))
     absent = grid.join(panel.select(*KEYS), KEYS, "left_anti")
@@ -51,26 +54,49 @@ def _fill_grid(panel: DataFrame) -> DataFrame:
                          F.lit("missing").alias("profile_outcome"))
 
 
-def upsert_panel(store: TableStore, changed: DataFrame, txn: str) -> None:
-    """Replace the panel rows of the changed keys and fill the grid, in one commit."""
+def upsert_panel(store: TableStore, changed: DataFrame, txn: str,
+                 buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the panel rows of the changed keys and fill the grid, in one commit.
+
+    Only the buckets holding changed areas are read and rewritten, unless
+    the batch brings a new survey year.
+    """
     if store.has_transaction(PANEL_TABLE, txn):
         return
+    known_years = store.meta(PANEL_TABLE).get("years", [])
+    batch_years = bounded_values(changed, "year", C.MAX_YEARS)
+    if batch_years is None:
+        raise ValueError(f"more than {C.MAX_YEARS} distinct survey years")
+    years = sorted(set(known_years) | set(batch_years))
+    if set(years) != set(known_years):
+        touched = list(range(buckets))
+    else:
+        touched = bounded_values(changed.select(bucket_of(F.col("area_code"), buckets).alias(BUCKET)),
+                                 BUCKET, buckets)
     updates = _panel_rows(changed)
-    kept = store.read(PANEL_TABLE).join(changed.select(*KEYS), KEYS, "left_anti")
+    old = store.read_buckets(PANEL_TABLE, BUCKET, touched)
+    kept = old.join(changed.select(*KEYS), KEYS, "left_anti")
     merged = kept.unionByName(updates)
-    store.replace(PANEL_TABLE, merged.unionByName(_fill_grid(merged)), txn=txn)
+    rows = merged.unionByName(_fill_grid(merged, years))
+    store.replace_buckets(PANEL_TABLE, rows.withColumn(BUCKET, bucket_of(F.col("area_code"), buckets)),
+                          BUCKET, touched, txn=txn, meta={"years": years})
 
 
 def start_panel_stream(spark: SparkSession, source: str, catalog: C.Catalog, store: TableStore,
                        checkpoint: str, max_files_per_trigger: int | None = None,
-                       progress: Progress | None = None, spread: int | None = None):
-    """Start the streaming upsert of the panel; returns the running query."""
+                       progress: Progress | None = None, spread: int | None = None,
+                       buckets: int = DEFAULT_BUCKETS):
+    """Start the streaming upsert of the panel; returns the running query.
+
+    ``buckets`` sets how finely the panel table is split for upserts; size it
+    so a bucket holds on the order of a million panel rows.
+    """
     store.create(PANEL_TABLE, PANEL_SCHEMA)
     responses = file_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger, spread)
     choices = panel_choices(responses, catalog)
 
     def handle(batch: DataFrame, txn: str) -> None:
-        upsert_panel(store, batch, txn)
+        upsert_panel(store, batch, txn, buckets)
 
     return (
         choices.writeStream.outputMode("update")
@@ -83,7 +109,8 @@ def start_panel_stream(spark: SparkSession, source: str, catalog: C.Catalog, sto
 
 def stream_panel(spark: SparkSession, source: str, catalog: C.Catalog, location: str | None = None,
                  checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                 progress: Progress | None = None, spread: int | None = None) -> TableStore:
+                 progress: Progress | None = None, spread: int | None = None,
+                 buckets: int = DEFAULT_BUCKETS) -> TableStore:
     """Run the panel stream over everything landed so far; returns the store holding the panel.
 
     Restarting with the same ``location`` and ``checkpoint`` resumes where the
@@ -93,6 +120,6 @@ def stream_panel(spark: SparkSession, source: str, catalog: C.Catalog, location:
     store = TableStore(spark, base)
     query = start_panel_stream(spark, source, catalog, store, checkpoint or f"{base}/_checkpoint",
                                max_files_per_trigger=max_files_per_trigger, progress=progress,
-                               spread=spread)
+                               spread=spread, buckets=buckets)
     run_available(query)
     return store

@@ -95,3 +95,24 @@ def test_stream_jobs_on_table_files(spark, root, tmp_path, batch_panel):
     assert_same_rows(PS.stream_panel_upsert(spark, root, str(tmp_path / "p")).collect(), batch_panel)
     store = TableStore(spark, str(tmp_path / "p"))
     assert store.exists(PANEL_TABLE)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from arealens.schema import PANEL_SCHEMA
+    from arealens.streaming.panel import BUCKET, panel_choices, upsert_panel
+
+    responses = read_table(spark, root, "survey_responses")
+    choices = panel_choices(responses, PC.catalog(spark, root))
+    store = TableStore(spark, str(tmp_path / "b"))
+    store.create(PANEL_TABLE, PANEL_SCHEMA)
+    upsert_panel(store, choices, "first", buckets=8)
+    before = set(store.current(PANEL_TABLE)["paths"])
+    one_area = choices.where(F.col("area_code") == choices.first()["area_code"])
+    upsert_panel(store, one_area, "second", buckets=8)
+    after = set(store.current(PANEL_TABLE)["paths"])
+    assert len(before - after) == 1 and len(after - before) == 1
+    assert all(p.rsplit("/", 1)[-1].startswith(BUCKET + "=") for p in after)
+    upsert_panel(store, one_area, "second", buckets=8)
+    assert set(store.current(PANEL_TABLE)["paths"]) == after
