@@ -26,6 +26,7 @@ def fake_service(request, timeout):
 
 
 def test_fetch_lands_every_attempt(spark, root):
+    # A made-up key for the test: it must never reach a column or an error text.
     os.environ[API_KEY_VARIABLE] = "made-up-key-for-the-test"
     requests = PC.request_urls(spark, root).where(F.col("year").isin(2014, 2022))
     landed = fetch_responses(requests, run_id=7, transport=fake_service, partitions=4, backoff=0.0)
