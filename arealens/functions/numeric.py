@@ -113,9 +113,13 @@ def sum_round1(*cols) -> Column:
     return round1(total)
 
 
+# White space in the Unicode sense: Java's whitespace plus the no-break spaces and NEL.
+WHITE_SPACE = r"[\p{javaWhitespace}\x85\xa0\u2007\u202f]"
+
+
 def trimmed(text) -> Column:
-    """Text without surrounding white space (tabs and line breaks included)."""
-    return F.regexp_replace(col(text), r"^\s+|\s+$", "")
+    """Text without surrounding white space (tabs, line breaks and Unicode spaces included)."""
+    return F.regexp_replace(col(text), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def clean_number(text) -> Column:
