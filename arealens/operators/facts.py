@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
@@ -231,6 +231,27 @@ def benchmark_gap_trend(facts: DataFrame, metric: str = "median_income",
     )
 
 
+def gap_widening_areas(facts: DataFrame, metric: str = "median_income",
+                       benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Areas whose gap to the comparison area grew in every step between surveyed years.
+
+    Gaps are those of ``benchmark_gap``; an area needs at least two years
+    with a gap, and every step from one such year to the next must widen it.
+    The window per area is bounded by the number of survey years.
+    """
+    gaps = benchmark_gap(facts, metric, benchmark).where(F.col("gap").isNotNull())
+    w = Window.partitionBy("area_code").orderBy("year_id")
+    steps = gaps.select("area_code", "year_id", "gap", F.lag("gap").over(w).alias("_prev"))
+    return steps.groupBy("area_code").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.min("year_id").alias("first_year"),
+        F.max("year_id").alias("last_year"),
+        F.min_by("gap", "year_id").alias("first_gap"),
+        F.max_by("gap", "year_id").alias("last_gap"),
+        F.bool_and(F.col("_prev").isNull() | (F.col("gap") > F.col("_prev"))).alias("_widened"),
+    ).where((F.col("years") >= 2) & F.col("_widened")).drop("_widened")
+
+
 def benchmark_gap_all_metrics(facts: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Gap to the comparison area for every metric, area and year, in long form."""
     others, bench = _values_and_benchmark(facts, METRICS, benchmark)

@@ -65,7 +65,7 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_columns_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct count per fact column from HyperLogLog++ sketches."""
+    """Approximate distinct count per fact column from mergeable HLL sketches."""
     return O.profile_columns(facts(spark, root), approximate=True)
 
 
@@ -120,6 +120,12 @@ def benchmark_gap_all_metrics(spark: SparkSession, root: str,
     return O.benchmark_gap_all_metrics(facts(spark, root), benchmark)
 
 
+def gap_widening_areas(spark: SparkSession, root: str, metric: str = "median_income",
+                       benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Areas whose gap to the comparison area widened at every surveyed step."""
+    return O.gap_widening_areas(facts(spark, root), metric, benchmark)
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every pipeline input table (Parquet footers answer most of it)."""
     counts = [
@@ -268,3 +274,16 @@ WHERE l.area_code <> '{DEFAULT_BENCHMARK}'
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}" for t in PIPELINE_TABLES
 )
+
+GAP_WIDENING_AREAS_SQL = f"""
+WITH {_V},
+b AS (SELECT year_id, median_income AS bv FROM v WHERE area_code = '{DEFAULT_BENCHMARK}'),
+g AS (SELECT v.area_code, v.year_id, b.bv - v.median_income AS gap
+      FROM v JOIN b ON v.year_id = b.year_id
+      WHERE v.area_code <> '{DEFAULT_BENCHMARK}' AND b.bv - v.median_income IS NOT NULL),
+s AS (SELECT *, LAG(gap) OVER (PARTITION BY area_code ORDER BY year_id) AS prev FROM g)
+SELECT area_code, COUNT(*) AS years, MIN(year_id) AS first_year, MAX(year_id) AS last_year,
+       ARG_MIN(gap, year_id) AS first_gap, ARG_MAX(gap, year_id) AS last_gap
+FROM s GROUP BY area_code
+HAVING COUNT(*) >= 2 AND BOOL_AND(prev IS NULL OR gap > prev)
+"""

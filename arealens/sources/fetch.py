@@ -5,7 +5,8 @@ a *transport*: a picklable function ``(request: dict, timeout: float) ->
 (status, body)``. Every attempt is landed as its own row, so retries are
 visible downstream. Transient answers (no connection, 429, 5xx) are retried
 with exponential backoff up to ``max_attempts``. The number of partitions
-caps how many requests run at once.
+caps how many requests run at once, and ``requests_per_second`` caps the
+rate of each task, so the service sees at most partitions x that rate.
 
 The fetched rows are checkpointed to the shared folder right away: if an
 executor is lost later, Spark rebuilds from the checkpoint instead of asking
@@ -65,13 +66,21 @@ def _transient(status: int | None) -> bool:
     return status is None or status == 429 or status >= 500
 
 
-def _fetch_partition(transport: Transport, max_attempts: int, timeout: float,
-                     backoff: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_partition(transport: Transport, max_attempts: int, timeout: float, backoff: float,
+                     requests_per_second: float | None
+                     ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    gap = 1.0 / requests_per_second if requests_per_second else 0.0
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = 0.0
         for batch in batches:
             out = []
             for request in batch.to_dict("records"):
                 for attempt in range(1, max_attempts + 1):
+                    wait = last + gap - time.monotonic()
+                    if wait > 0:
+                        time.sleep(wait)
+                    last = time.monotonic()
                     try:
                         status, body = transport(request, timeout)
                     except Exception:
@@ -92,7 +101,7 @@ def _fetch_partition(transport: Transport, max_attempts: int, timeout: float,
 
 def fetch_responses(requests: DataFrame, run_id: int, transport: Transport = http_transport,
                     partitions: int | None = None, max_attempts: int = 3, timeout: float = 30.0,
-                    backoff: float = 1.0) -> DataFrame:
+                    backoff: float = 1.0, requests_per_second: float | None = None) -> DataFrame:
     """Send every request and land each attempt as a response row of the landing schema.
 
     Response ids are ``run_id`` in the high bits and a unique position in
@@ -101,7 +110,7 @@ def fetch_responses(requests: DataFrame, run_id: int, transport: Transport = htt
     shared_dir(requests.sparkSession)
     spread = requests.repartition(partitions) if partitions else requests
     fetched = spread.mapInPandas(
-        _fetch_partition(transport, max_attempts, timeout, backoff), FETCHED_SCHEMA
+        _fetch_partition(transport, max_attempts, timeout, backoff, requests_per_second), FETCHED_SCHEMA
     ).checkpoint(eager=True)
     return fetched.select(
         (F.lit(run_id).cast("long") * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("response_id"),

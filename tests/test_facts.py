@@ -23,6 +23,7 @@ CASES = [
     (P.benchmark_gap_trend, P.BENCHMARK_GAP_TREND_SQL),
     (P.benchmark_gap_all_metrics, P.BENCHMARK_GAP_ALL_METRICS_SQL),
     (P.table_row_counts, P.TABLE_ROW_COUNTS_SQL),
+    (P.gap_widening_areas, P.GAP_WIDENING_AREAS_SQL),
 ]
 
 

@@ -54,3 +54,12 @@ def test_csv_roundtrip_keeps_everything(spark, root, duck, tmp_path):
 
 def test_dedupe_facts(spark, root, duck, warehouse):
     assert_matches_sql(P.dedupe_facts(spark, root, warehouse), duck, P.DEDUPE_FACTS_SQL)
+
+
+def test_insert_only_merge_operator(spark, root, duck):
+    from arealens.operators.load import insert_only_merge
+    from arealens.sources.tables import read_table
+
+    merged = insert_only_merge(read_table(spark, root, "area_dim"), read_table(spark, root, "area_feed"),
+                               "area_code", "feed_seq", P.AREA_COLUMNS)
+    assert_matches_sql(merged, duck, P.MERGE_AREA_DIM_SQL)
