@@ -5,7 +5,7 @@ expression, with halves away from zero. Doubles are first turned into
 decimals through their shortest text form (40.4 becomes exactly 40.4), the
 arithmetic is done in decimals, and only the rounded result becomes a double.
 Plain double arithmetic would round 20.25 the wrong way often enough to
-matter. Every expression here stays JVM-side and inside whole-stage codegen.
+matter. Every expression here runs JVM-side; none calls back into Python.
 """
 
 from __future__ import annotations
@@ -15,11 +15,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-
 
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -116,10 +111,29 @@ def sum_round1(*cols) -> Column:
 # White space in the Unicode sense: Java's whitespace plus the no-break spaces and NEL.
 WHITE_SPACE = r"[\p{javaWhitespace}\x85\xa0\u2007\u202f]"
 
+# A plain number with any surrounding white space; group 1 is the number itself.
+NUMBER_IN_SPACE = (
+    f"^{WHITE_SPACE}*([+-]?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?){WHITE_SPACE}*$"
+)
+# Text that is empty once surrounding white space is removed.
+BLANK = f"^{WHITE_SPACE}*$"
+# The largest finite double; larger magnitudes parse as infinity.
+LARGEST = 1.7976931348623157e308
+
+
+def bind(value: Column, use) -> Column:
+    """``use(v)`` with ``value`` evaluated once.
+
+    Spark does not share a sub-expression between the branches of a CASE,
+    so a value tested and then returned would be computed two or three
+    times; passing it through a one-element array computes it once.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
 
-def trimmed(text) -> Column:
-    """Text without surrounding white space (tabs, line breaks and Unicode spaces included)."""
-    return F.regexp_replace(col(text), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+def parsed_number(text) -> Column:
+    """The plain number inside the text as a double (one regex pass), else NULL."""
+    return F.regexp_extract(col(text), NUMBER_IN_SPACE, 1).try_cast("double")
 
 
 def clean_number(text) -> Column:
@@ -130,28 +144,24 @@ def clean_number(text) -> Column:
     such as -666666666 included) and values too large for a double give NULL.
     Zero stays zero.
     """
-    t = trimmed(text)
-    value = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
-    return F.when(value.between(0.0, 1.7976931348623157e308), value)
+    return bind(parsed_number(text), lambda v: F.when(v.between(0.0, LARGEST), v))
 
 
 def text_status(text) -> Column:
     """Why a staged text value is or is not kept: kept, empty, negative or unparseable."""
-    t = trimmed(text)
-    value = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
-    finite = value.between(-1.7976931348623157e308, 1.7976931348623157e308)
-    return (
-        F.when(t.isNull() | (t == ""), F.lit("empty"))
-        .when(~F.coalesce(finite, F.lit(False)), F.lit("unparseable"))
-        .when(value < 0, F.lit("negative"))
-        .otherwise(F.lit("kept"))
-    )
+    def status(v: Column) -> Column:
+        return (
+            F.when(col(text).isNull() | col(text).rlike(BLANK), F.lit("empty"))
+            .when(~F.coalesce(v.between(-LARGEST, LARGEST), F.lit(False)), F.lit("unparseable"))
+            .when(v < 0, F.lit("negative"))
+            .otherwise(F.lit("kept"))
+        )
+    return bind(parsed_number(text), status)
 
 
 def clean_year(text) -> Column:
     """Year text to an integer, NULL unless it is a plain integer after trimming."""
-    t = trimmed(text)
-    return F.when(t.rlike(PLAIN_INTEGER), t.try_cast("int"))
+    return F.regexp_extract(col(text), f"^{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*$", 1).try_cast("int")
 
 
 def truncate_whole(value) -> Column:

@@ -219,8 +219,12 @@ def expand_grid(keyed: DataFrame, payload: list[str], axes: dict[str, list]) ->
 
 
 def choose_per_area_year(mapped: DataFrame) -> DataFrame:
-    """Per (area, year): the chosen subject and profile responses with cleaned metrics."""
-    payload = [N.clean_number(m).alias(m) for m in METRICS]
+    """Per (area, year): the chosen subject and profile responses with their raw metric text.
+
+    The choice never depends on the values, so values are cleaned only for
+    the chosen responses (``panel_columns``), not for every response.
+    """
+    payload = [F.col(m).alias(m) for m in METRICS]
     pick = {
         e: F.max(F.when(F.col("endpoint") == F.lit(e), _choice(payload))).alias(e)
         for e in ENDPOINTS
@@ -229,8 +233,8 @@ def choose_per_area_year(mapped: DataFrame) -> DataFrame:
 
 
 def panel_columns(chosen: DataFrame) -> DataFrame:
-    """Panel rows from per-(area, year) choices: metrics and outcomes ('missing' when none)."""
-    metrics = [F.coalesce(*[F.col(f"{e}.{m}") for e in ENDPOINTS]).alias(m) for m in METRICS]
+    """Panel rows from per-(area, year) choices: cleaned metrics and outcomes ('missing' when none)."""
+    metrics = [F.coalesce(*[N.clean_number(F.col(f"{e}.{m}")) for e in ENDPOINTS]).alias(m) for m in METRICS]
     return chosen.select(
         "area_code", F.col("year").cast("int").alias("year"), *metrics,
         F.coalesce(F.col("subject.outcome"), F.lit("missing")).alias("subject_outcome"),
