@@ -1,10 +1,16 @@
 """Classifying landed survey responses and decoding good bodies.
 
 A good body is a JSON array of arrays of strings (or nulls): a header row of
-variable codes, then data rows. The body is parsed once into a VARIANT,
-checked for exactly that shape, and only then turned into strings, so a
-number or a nested value where a string belongs makes the body malformed
-instead of being silently coerced. All of it runs JVM-side.
+variable codes, then data rows. Two cheap JVM-side passes decide it:
+
+* ``from_json`` reads the body as ``array<array<string>>``. It is fast, but
+  lenient: it would turn a number, a boolean or a nested value into text,
+  and it accepts single-quoted strings and trailing text.
+* A regex over the body's skeleton makes it strict: every string literal is
+  replaced by a placeholder, and what remains must be exactly an array of
+  arrays of placeholders or ``null``, with JSON white space only.
+
+A body passing both is well formed, and ``from_json`` gives its values.
 """
 
 from __future__ import annotations
@@ -14,16 +20,23 @@ from pyspark.sql import functions as F
 
 OUTCOMES = ["ok", "empty", "malformed", "http_error", "transport_error"]
 
-_CELLS = "try_variant_get(try_parse_json({body}), '$', 'array<array<variant>>')"
-_WELL_FORMED = (
-    "forall({cells}, r -> r IS NOT NULL AND forall(r, x -> x IS NULL OR is_variant_null(x) "
-    "OR schema_of_variant(x) = 'STRING'))"
-)
+# A JSON string literal (escapes included), matched without backtracking.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The skeleton of a well-formed body once each string literal became the letter s.
+_WS = r"[ \t\n\r]*"
+_CELL = r"(?:s|null)"
+_ROW = rf"\[{_WS}(?:{_CELL}(?:{_WS},{_WS}{_CELL})*)?{_WS}\]"
+SKELETON = rf"^{_WS}\[{_WS}(?:{_ROW}(?:{_WS},{_WS}{_ROW})*)?{_WS}\]{_WS}$"
 
 
 def cells(body: str = "body") -> Column:
-    """The body as rows of VARIANT cells, NULL unless it is a JSON array of arrays."""
-    return F.expr(_CELLS.format(body=body))
+    """The body read as rows of text cells (lenient; see ``well_formed``)."""
+    return F.from_json(F.col(body), "array<array<string>>")
+
+
+def well_formed(body: str = "body") -> Column:
+    """True when the body is a JSON array whose elements are arrays of strings or nulls."""
+    return F.regexp_replace(F.col(body), JSON_STRING, "s").rlike(SKELETON)
 
 
 def outcome(status: str = "status", body: str = "body", parsed: str = "_cells") -> Column:
@@ -31,11 +44,10 @@ def outcome(status: str = "status", body: str = "body", parsed: str = "_cells")
 
     ``parsed`` names a column holding ``cells(body)``.
     """
-    well_formed = F.col(parsed).isNotNull() & F.expr(_WELL_FORMED.format(cells=parsed))
     return (
         F.when(F.col(status).isNull(), F.lit("transport_error"))
         .when(F.col(status) != 200, F.lit("http_error"))
-        .when(F.col(body).isNull() | ~well_formed, F.lit("malformed"))
+        .when(F.col(body).isNull() | F.col(parsed).isNull() | ~well_formed(body), F.lit("malformed"))
         .when(F.size(F.col(parsed)) < 2, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
@@ -46,9 +58,7 @@ def entries(parsed: str = "_cells") -> Column:
     return F.expr(
         f"""
         transform(
-          slice(zip_with(transform(get({parsed}, 0), x -> variant_get(x, '$', 'string')),
-                         transform(get({parsed}, 1), x -> variant_get(x, '$', 'string')),
-                         (k, v) -> struct(k AS key, v AS value)),
+          slice(zip_with(get({parsed}, 0), get({parsed}, 1), (k, v) -> struct(k AS key, v AS value)),
                 1, least(size(get({parsed}, 0)), size(get({parsed}, 1)))),
           (e, i) -> struct(e.key AS key, e.value AS value, i AS idx))
         """

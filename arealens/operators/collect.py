@@ -119,7 +119,8 @@ def classify(responses: DataFrame) -> DataFrame:
     Under-partitioned input is spread over the cluster first, since decoding
     is the heaviest per-row work of the pipeline.
     """
-    parsed = spread(responses).withColumn("_cells", RF.cells("body"))
+    ok_status = F.col("status") == F.lit(200)
+    parsed = spread(responses).withColumn("_cells", F.when(ok_status, RF.cells("body")))
     parsed = parsed.withColumn("outcome", RF.outcome("status", "body", "_cells"))
     ok = F.col("outcome") == F.lit("ok")
     parsed = parsed.withColumn("_entries", F.when(ok, RF.entries("_cells")))
