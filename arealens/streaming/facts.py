@@ -45,8 +45,13 @@ def append_lines(store: TableStore, lines: DataFrame, txn: str) -> None:
 
 
 def stream_facts(spark: SparkSession, source: str, store: TableStore, checkpoint: str | None = None,
-                 max_files_per_trigger: int | None = 1, progress: Progress | None = None) -> DataFrame:
-    """Load every staged file landed so far; returns the fact rows this stream appended."""
+                 max_files_per_trigger: int | None = None, progress: Progress | None = None) -> DataFrame:
+    """Load every staged file landed so far; returns the fact rows this stream appended.
+
+    Each trigger takes all files that arrived since the last one, unless
+    ``max_files_per_trigger`` bounds it; a micro-batch has a fixed cost (one
+    id scan, one numbering, one commit), so larger batches load faster.
+    """
     lines = file_stream(spark, source, PANEL_LINE_SCHEMA, max_files_per_trigger)
     checkpoint = checkpoint or fresh_dir(spark, "fact-stream-checkpoint")
     query = (

@@ -75,7 +75,7 @@ def test_fact_stream_loads_each_file_once(spark, root, tmp_path):
     store = open_warehouse(spark, root, str(tmp_path / "wh"))
     before = store.read("socio_facts").agg({"fact_id": "max"}).first()[0]
     checkpoint = str(tmp_path / "ck")
-    loaded = stream_facts(spark, staged + "/*", store, checkpoint)
+    loaded = stream_facts(spark, staged + "/*", store, checkpoint, max_files_per_trigger=2)
     rows = loaded.collect()
     assert len(rows) == lines.count()
     ids = [r["fact_id"] for r in rows]
@@ -86,7 +86,7 @@ def test_fact_stream_loads_each_file_once(spark, root, tmp_path):
     for pairs in by_batch.values():
         pairs.sort()
         assert [f for _, f in pairs] == sorted(f for _, f in pairs)
-    again = stream_facts(spark, staged + "/*", store, checkpoint)
+    again = stream_facts(spark, staged + "/*", store, checkpoint, max_files_per_trigger=2)
     assert again.count() == len(rows)
     assert store.read("socio_facts", TRACED_FACT_SCHEMA).count() == store.read("socio_facts").count()
 
