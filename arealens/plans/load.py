@@ -64,10 +64,20 @@ def _max_fact_id(store: TableStore) -> int:
     return int(value or 0)
 
 
-def load_lines(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Append staged lines to the facts with new ids; returns the appended rows."""
+def load_lines(store: TableStore, lines: DataFrame, contiguous_batch: bool = False) -> DataFrame:
+    """Append staged lines to the facts with new ids; returns the appended rows.
+
+    Ids follow (batch_id, line_no) order after the largest existing id. When
+    the lines are one batch numbered 2, 3, ... without gaps, the id follows
+    from the line number directly and no global sort is needed.
+    """
     rows = L.fact_rows_from_lines(lines)
-    numbered = L.number_facts(rows, _max_fact_id(store))
+    start = _max_fact_id(store)
+    if contiguous_batch:
+        numbered = rows.withColumn("fact_id", F.lit(start) + F.col("line_no") - 1).select(
+            *FACT_SCHEMA.fieldNames())
+    else:
+        numbered = L.number_facts(rows, start)
     written = store.append("socio_facts", numbered)
     log.info("loaded %d fact rows", written.rows)
     return store.read_written("socio_facts", written)

@@ -22,7 +22,10 @@ _TEXT_PANEL = T.StructType([T.StructField(f.name, T.StringType(), True) for f in
 
 
 def staged_lines(spark: SparkSession, panel_csv: str, batch_id: int) -> DataFrame:
-    """The text lines of a written panel CSV as one staged batch (header is line 1)."""
+    """The text lines of a written panel CSV as one staged batch (header is line 1).
+
+    Lines are numbered 2, 3, ... in (area, year) order without gaps.
+    """
     text = read_csv(spark, panel_csv, _TEXT_PANEL)
     numbered = with_positions(text, ["area_code", "year"], name="line_no", start=1)
     return numbered.select(
@@ -40,11 +43,12 @@ def end_to_end_refresh(spark: SparkSession, root: str, warehouse: str | None = N
     """
     store = open_warehouse(spark, root, warehouse)
     panel_path = f"{store.location}/staging/panel"
-    panel = collect_panel(spark, root, out=panel_path)
+    collect_panel(spark, root, out=panel_path)
     last = read_table(spark, root, "panel_batches").agg(F.max("batch_id")).first()[0]
-    lines = staged_lines(spark, panel_path, int(last or 0) + 1)
+    batch = int(last or 0) + 1
+    lines = staged_lines(spark, panel_path, batch)
+    log.info("refresh: staged the collected panel as batch %d", batch)
     _merge_area(store, spark, root)
     _merge_year(store, spark, root)
-    loaded = load_lines(store, lines)
-    log.info("refresh: %d panel rows collected, %d facts loaded", panel.count(), loaded.count())
+    load_lines(store, lines, contiguous_batch=True)
     return refresh_snapshot(store)
