@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
 from arealens.operators.positions import competition_rank_desc, exact_median
-from arealens.operators.values import area_year_values, to_long
+from arealens.operators.values import area_year_values, pivot_periods, to_long
 from arealens.schema import DEFAULT_YEAR, METRICS, WIDE_YEARS
 
 
@@ -200,10 +200,9 @@ def metric_by_year_wide(facts: DataFrame, metric: str = "poverty_rate", years=WI
     """One metric per area with one column per survey year (largest value of that year)."""
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
-    return facts.groupBy("area_code").agg(*[
-        F.max(F.when(F.col("year_id") == F.lit(y), F.col(metric))).cast("double").alias(f"value_{y}")
-        for y in years
-    ])
+    names = [f"value_{y}" for y in years]
+    wide = pivot_periods(facts, ["area_code"], metric, years, names)
+    return wide.select("area_code", *[F.col(n).cast("double").alias(n) for n in names])
 
 
 def rent_burden_trend(facts: DataFrame, start: int = 2019, end: int = 2022) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
-from arealens.operators.values import conditional_max
+from arealens.operators.values import pivot_periods, sort_by
 from arealens.schema import DEFAULT_TREND_YEARS, DEFAULT_YEAR, SUMMARY_METRIC_ORDER
 
 
@@ -27,21 +27,15 @@ def _by_area():
 
 def income_snapshot(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Income, poverty and unemployment per fact row of one year, highest income first."""
-    return (
-        _one_year(facts, year)
-        .select("area_code", "median_income", "poverty_rate", "unemployment_rate")
-        .orderBy(F.col("median_income").desc_nulls_last(), _by_area())
-    )
+    rows = _one_year(facts, year).select("area_code", "median_income", "poverty_rate", "unemployment_rate")
+    return sort_by(rows, "median_income")
 
 
 def deprivation_snapshot(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Poverty, unemployment, schooling, food aid and insurance per row of one year, poorest first."""
-    return (
-        _one_year(facts, year)
-        .select("area_code", "poverty_rate", "unemployment_rate", "hs_grad_rate", "snap_rate",
-                "uninsured_rate")
-        .orderBy(F.col("poverty_rate").desc_nulls_last(), _by_area())
-    )
+    rows = _one_year(facts, year).select(
+        "area_code", "poverty_rate", "unemployment_rate", "hs_grad_rate", "snap_rate", "uninsured_rate")
+    return sort_by(rows, "poverty_rate")
 
 
 def rent_burden_report(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -49,13 +43,13 @@ def rent_burden_report(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
     A zero income keeps its row with a NULL burden.
     """
-    return (
+    rows = (
         _one_year(facts, year)
         .where(F.col("median_income").isNotNull() & F.col("median_gross_rent").isNotNull())
         .select("area_code", "median_gross_rent", "median_income",
                 N.rent_burden().alias("rent_burden_pct"))
-        .orderBy(F.col("rent_burden_pct").desc_nulls_last(), _by_area())
     )
+    return sort_by(rows, "rent_burden_pct")
 
 
 def poverty_trend(facts: DataFrame, years=DEFAULT_TREND_YEARS) -> DataFrame:
@@ -63,26 +57,17 @@ def poverty_trend(facts: DataFrame, years=DEFAULT_TREND_YEARS) -> DataFrame:
     first, last = years[0], years[-1]
     cols = [f"poverty_{y}" for y in years]
     change = f"change_{first}_to_{last}"
-    return (
-        facts.groupBy("area_code")
-        .agg(*[conditional_max("poverty_rate", "year_id", y, c) for y, c in zip(years, cols)])
-        .withColumn(change, N.diff_round1(cols[-1], cols[0]))
-        .select("area_code", *cols, change)
-        .orderBy(F.col(change).asc_nulls_last(), _by_area())
-    )
+    wide = pivot_periods(facts, ["area_code"], "poverty_rate", years, cols)
+    rows = wide.withColumn(change, N.diff_round1(cols[-1], cols[0])).select("area_code", *cols, change)
+    return sort_by(rows, change, descending=False)
 
 
 def income_trend(facts: DataFrame, years=DEFAULT_TREND_YEARS) -> DataFrame:
     """Income per area in each given year and its percent growth from the first to the last."""
     cols = [f"income_{y}" for y in years]
     growth = N.ratio_round1((F.col(cols[-1]) - F.col(cols[0])) * F.lit(100), F.col(cols[0]))
-    return (
-        facts.groupBy("area_code")
-        .agg(*[conditional_max("median_income", "year_id", y, c) for y, c in zip(years, cols)])
-        .withColumn("pct_change", growth)
-        .select("area_code", *cols, "pct_change")
-        .orderBy(F.col("pct_change").desc_nulls_last(), _by_area())
-    )
+    wide = pivot_periods(facts, ["area_code"], "median_income", years, cols)
+    return sort_by(wide.withColumn("pct_change", growth).select("area_code", *cols, "pct_change"), "pct_change")
 
 
 def demographic_breakdown(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -96,12 +81,10 @@ def demographic_breakdown(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFra
 
 def hardship_report(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Five-term hardship per fact row of one year, most hardship first."""
-    return (
-        _one_year(facts, year)
-        .select("area_code", "poverty_rate", "unemployment_rate", "uninsured_rate", "snap_rate",
-                "no_vehicle_pct", N.hardship_five().alias("hardship_index"))
-        .orderBy(F.col("hardship_index").desc_nulls_last(), _by_area())
-    )
+    rows = _one_year(facts, year).select(
+        "area_code", "poverty_rate", "unemployment_rate", "uninsured_rate", "snap_rate",
+        "no_vehicle_pct", N.hardship_five().alias("hardship_index"))
+    return sort_by(rows, "hardship_index")
 
 
 def full_summary(facts: DataFrame) -> DataFrame:

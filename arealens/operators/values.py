@@ -69,6 +69,34 @@ def conditional_max(value: str, key: str, wanted, alias: str) -> Column:
     return F.max(F.when(F.col(key) == F.lit(wanted), F.col(value))).alias(alias)
 
 
+def pivot_periods(df: DataFrame, keys: list[str], metric: str, periods, names: list[str],
+                  period: str = "year_id") -> DataFrame:
+    """One row per key and one column per period: the largest value of that period.
+
+    Conditional maxima plan one exchange with partial aggregation (``pivot``
+    plans two); keys lacking some or all periods still get a row, with NULLs.
+    """
+    return df.groupBy(*keys).agg(
+        *[conditional_max(metric, period, p, n) for p, n in zip(periods, names)]
+    )
+
+
+def filter_measures(long_df: DataFrame, names, measure: str = "measure") -> DataFrame:
+    """Keep the long-form rows of the listed measures."""
+    return long_df.where(F.col(measure).isin(list(names)))
+
+
+def sum_measures(df: DataFrame, dims: list[str], measures: list[str]) -> DataFrame:
+    """Sum each measure per dimension values; a sum of only NULLs is NULL."""
+    return df.groupBy(*dims).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def sort_by(df: DataFrame, column: str, descending: bool = True, tie: str = "area_code") -> DataFrame:
+    """Order by a metric with NULLs last in either direction, ties by ``tie`` ascending."""
+    key = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
+    return df.orderBy(key, F.col(tie).asc_nulls_last())
+
+
 def manual_position(area: Column, order: list[str] | tuple[str, ...]) -> Column:
     """1-based place of the area in a manual order list, NULL when absent."""
     if not order:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
-from arealens.operators.values import manual_position, scaled_to_range
+from arealens.operators.values import manual_position, scaled_to_range, sort_by, sum_measures
 from arealens.schema import DEFAULT_YEAR
 
 
@@ -26,23 +26,13 @@ def _by_area():
     return F.col("area_code").asc_nulls_last()
 
 
-def _sum_double(c: str):
-    return F.sum(c).alias(c)
-
-
 def area_comparison(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Summed income, poverty, unemployment and four-term hardship per area, lowest income first."""
-    return (
-        _year(facts, year)
-        .groupBy("area_code")
-        .agg(
-            F.sum("median_income").alias("median_income"),
-            _sum_double("poverty_rate"),
-            _sum_double("unemployment_rate"),
-            F.sum(N.hardship_four_exact()).cast("double").alias("hardship_index"),
-        )
-        .orderBy(F.col("median_income").asc_nulls_last(), _by_area())
+    per_area = _year(facts, year).groupBy("area_code").agg(
+        *[F.sum(c).alias(c) for c in ("median_income", "poverty_rate", "unemployment_rate")],
+        F.sum(N.hardship_four_exact()).cast("double").alias("hardship_index"),
     )
+    return sort_by(per_area, "median_income", descending=False)
 
 
 DEMOGRAPHIC_MEASURES = [
@@ -58,9 +48,7 @@ def demographics(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     ``black_total`` repeats the area's Black share on every row so a chart
     can order areas by it.
     """
-    sums = _year(facts, year).groupBy("area_code").agg(
-        *[F.sum(c).alias(c) for _, c in DEMOGRAPHIC_MEASURES]
-    )
+    sums = sum_measures(_year(facts, year), ["area_code"], [c for _, c in DEMOGRAPHIC_MEASURES])
     rows = F.array(*[F.struct(F.lit(label).alias("measure"), F.col(c).alias("value"))
                      for label, c in DEMOGRAPHIC_MEASURES])
     return sums.select(
@@ -91,11 +79,7 @@ def hardship_map(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def income(facts: DataFrame) -> DataFrame:
     """Median income summed over all years and rows per area, highest first."""
-    return (
-        facts.groupBy("area_code")
-        .agg(F.sum("median_income").alias("median_income"))
-        .orderBy(F.col("median_income").desc_nulls_last(), _by_area())
-    )
+    return sort_by(sum_measures(facts, ["area_code"], ["median_income"]), "median_income")
 
 
 def poverty_series(facts: DataFrame) -> DataFrame:
@@ -110,19 +94,14 @@ def poverty_series(facts: DataFrame) -> DataFrame:
 
 def poverty_unemployment(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One summed (poverty, unemployment) pair per area, for a scatter plot."""
-    return _year(facts, year).groupBy("area_code").agg(
-        _sum_double("poverty_rate"), _sum_double("unemployment_rate")
-    )
+    return sum_measures(_year(facts, year), ["area_code"], ["poverty_rate", "unemployment_rate"])
 
 
 def rent_burden(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Summed per-row rent burden per area, highest first, with no filter on missing inputs."""
-    return (
-        _year(facts, year)
-        .groupBy("area_code")
-        .agg(F.sum(N.rent_burden_exact()).cast("double").alias("rent_burden_pct"))
-        .orderBy(F.col("rent_burden_pct").desc_nulls_last(), _by_area())
-    )
+    per_area = _year(facts, year).groupBy("area_code").agg(
+        F.sum(N.rent_burden_exact()).cast("double").alias("rent_burden_pct"))
+    return sort_by(per_area, "rent_burden_pct")
 
 
 HEATMAP_MEASURES = ["hs_grad_rate", "no_vehicle_pct", "poverty_rate", "unemployment_rate", "uninsured_rate"]
@@ -130,7 +109,7 @@ HEATMAP_MEASURES = ["hs_grad_rate", "no_vehicle_pct", "poverty_rate", "unemploym
 
 def heatmap(facts: DataFrame, year: int = DEFAULT_YEAR, order=()) -> DataFrame:
     """Five summed indicators per area on one shared scale, in a manual area order."""
-    sums = _year(facts, year).groupBy("area_code").agg(*[F.sum(c).alias(c) for c in HEATMAP_MEASURES])
+    sums = sum_measures(_year(facts, year), ["area_code"], HEATMAP_MEASURES)
     rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in HEATMAP_MEASURES])
     long = sums.select("area_code", F.inline(rows))
     return (

@@ -35,3 +35,13 @@ def test_manual_order_positions(spark, root):
 def test_heatmap_scale_spans_zero_to_one(spark, root):
     scaled = [r["scaled"] for r in P.view_heatmap(spark, root).collect() if r["scaled"] is not None]
     assert min(scaled) == 0.0 and max(scaled) == 1.0
+
+
+def test_filter_measures_keeps_listed(spark, root):
+    from arealens.operators.values import filter_measures, to_long
+    from arealens.sources.tables import facts
+
+    long = to_long(facts(spark, root), ["fact_id"])
+    kept = filter_measures(long, ["poverty_rate", "snap_rate"])
+    assert {r[0] for r in kept.select("measure").distinct().collect()} == {"poverty_rate", "snap_rate"}
+    assert kept.count() == 2 * facts(spark, root).count()
