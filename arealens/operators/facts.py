@@ -187,11 +187,23 @@ def cohort_summary(facts: DataFrame, year: int = DEFAULT_YEAR,
     )
 
 
+# Most survey years a comparison area's rows are broadcast for.
+MAX_BENCHMARK_YEARS = 10_000
+
+
 def _values_and_benchmark(facts: DataFrame, metrics, benchmark: str):
+    """Per-area-year values of the other areas, and the comparison area's own.
+
+    The comparison side has one row per year it was surveyed. Joining on the
+    year, which has few distinct values, would send every row of a year to
+    one task; the comparison side is therefore broadcast once its number of
+    rows is checked against a bound (beyond it, the join is left to Spark).
+    """
     values = area_year_values(facts, metrics)
     others = values.where(F.col("area_code") != F.lit(benchmark))
-    # One row per year the comparison area was surveyed.
     bench = values.where(F.col("area_code") == F.lit(benchmark)).drop("area_code")
+    if bench.limit(MAX_BENCHMARK_YEARS + 1).count() <= MAX_BENCHMARK_YEARS:
+        bench = F.broadcast(bench)
     return others, bench
 
 
