@@ -268,7 +268,8 @@ def benchmark_gap_all_metrics(facts: DataFrame, benchmark: str = DEFAULT_BENCHMA
     """Gap to the comparison area for every metric, area and year, in long form."""
     others, bench = _values_and_benchmark(facts, METRICS, benchmark)
     long = to_long(others, ["area_code", "year_id"], METRICS, "metric", "area_value")
-    bench_long = to_long(bench, ["year_id"], METRICS, "metric", "benchmark_value")
+    # At most one row per year and metric: bounded with the comparison rows.
+    bench_long = F.broadcast(to_long(bench, ["year_id"], METRICS, "metric", "benchmark_value"))
     return long.join(bench_long, ["year_id", "metric"]).select(
         "area_code", "year_id", "metric", "benchmark_value", "area_value",
         (F.col("benchmark_value") - F.col("area_value")).alias("gap"),
