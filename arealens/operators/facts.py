@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arealens.functions import numeric as N
 from arealens.operators.values import area_year_values, bounds_by, scaled, scaled_to_range, to_long
 from arealens.schema import DEFAULT_BENCHMARK, DEFAULT_YEAR, FACT_SCHEMA, METRICS
+from arealens.session import broadcast_if_bounded
 
 
 def derived_metrics(facts: DataFrame) -> DataFrame:
@@ -202,9 +203,7 @@ def _values_and_benchmark(facts: DataFrame, metrics, benchmark: str):
     values = area_year_values(facts, metrics)
     others = values.where(F.col("area_code") != F.lit(benchmark))
     bench = values.where(F.col("area_code") == F.lit(benchmark)).drop("area_code")
-    if bench.limit(MAX_BENCHMARK_YEARS + 1).count() <= MAX_BENCHMARK_YEARS:
-        bench = F.broadcast(bench)
-    return others, bench
+    return others, broadcast_if_bounded(bench, MAX_BENCHMARK_YEARS)
 
 
 def benchmark_gap(facts: DataFrame, metric: str = "median_income",

@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealens.session import shared_dir
+from arealens.session import broadcast_if_bounded, shared_dir
 
 _PART = "_part"
 _ROW = "_row"
+# Per-group tables up to this many rows are broadcast to the rows they annotate.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -67,7 +69,9 @@ def competition_rank_desc(df: DataFrame, groups: list[str], value: str,
     """
     ranked = df.where(F.col(value).isNotNull())
     pos = with_positions(ranked, [*groups, F.col(value).desc()])
-    group_start = pos.groupBy(*groups).agg(F.min("_pos").alias("_g0"), F.count(F.lit(1)).alias(size))
+    group_start = broadcast_if_bounded(
+        pos.groupBy(*groups).agg(F.min("_pos").alias("_g0"), F.count(F.lit(1)).alias(size)),
+        MAX_BROADCAST_GROUPS)
     value_start = pos.groupBy(*groups, value).agg(F.min("_pos").alias("_v0"))
     return (
         pos.join(value_start, [*groups, value])
@@ -84,7 +88,9 @@ def exact_median(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """
     valued = df.where(F.col(value).isNotNull())
     pos = with_positions(valued, [*groups, value])
-    starts = pos.groupBy(*groups).agg(F.min("_pos").alias("_g0"), F.count(F.lit(1)).alias("count"))
+    starts = broadcast_if_bounded(
+        pos.groupBy(*groups).agg(F.min("_pos").alias("_g0"), F.count(F.lit(1)).alias("count")),
+        MAX_BROADCAST_GROUPS)
     rank = F.col("_pos") - F.col("_g0") + 1
     lower = F.floor((F.col("count") + 1) / 2)
     upper = F.floor(F.col("count") / 2) + 1
