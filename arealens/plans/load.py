@@ -21,7 +21,7 @@ from arealens.session import fresh_dir
 from arealens.sources.csvpanel import read_csv, write_csv
 from arealens.sources.store import TableStore
 from arealens.sources.tables import facts, read_table
-from arealens.sources.warehouse import open_warehouse
+from arealens.sources.warehouse import FACT_CLUSTERING, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,8 @@ def load_facts_skip_existing(spark: SparkSession, root: str, warehouse: str | No
 
 def refresh_snapshot(store: TableStore) -> DataFrame:
     """Replace the ``extract`` snapshot with all facts, recording its row count and profile."""
-    snapshot = store.replace("extract", store.read("socio_facts"), schema=FACT_SCHEMA)
+    snapshot = store.replace("extract", store.read("socio_facts"), schema=FACT_SCHEMA,
+                             meta=FACT_CLUSTERING)
     profile = FO.profile_columns(store.read("extract"))
     store.replace("extract_profile", profile, schema=profile.schema,
                   meta={"extract_rows": snapshot.rows})

@@ -14,6 +14,9 @@ either the old or the new table, never a half-written one.
   copying it, so a warehouse can begin from tables that already exist.
 * A commit may carry a transaction tag; a second commit with the same tag is
   skipped, which makes streaming micro-batch retries idempotent.
+* A table may declare clustering columns (``meta["cluster_by"]``): new files
+  are sorted by them within each task, so Parquet row-group statistics let
+  later scans skip whole row groups for filters on those columns.
 
 A commit writes a small JSON file under a temporary name and renames it to
 the next version number; two writers racing for the same number cannot both
@@ -158,10 +161,12 @@ class TableStore:
         return True
 
     def _write(self, name: str, df: DataFrame, schema: T.StructType,
-               extra: list[str] | None = None) -> tuple[str, int]:
+               extra: list[str] | None = None, cluster_by: list[str] | None = None) -> tuple[str, int]:
         path = self._new_data_dir(name)
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *(extra or []))
+        if cluster_by:
+            ordered = ordered.sortWithinPartitions(*cluster_by)
         ordered.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(observed.get["rows"])
 
@@ -186,7 +191,7 @@ class TableStore:
         if txn is not None and txn in version.get("txns", []):
             return Written(0, None)
         schema = T.StructType.fromJson(json.loads(version["schema"]))
-        path, rows = self._write(name, df, schema, extra)
+        path, rows = self._write(name, df, schema, extra, version.get("meta", {}).get("cluster_by"))
         new = {
             "schema": version["schema"],
             "paths": version["paths"] + [path],
@@ -211,12 +216,13 @@ class TableStore:
             if version is None:
                 raise KeyError(f"no table {name!r} in {self.location}; pass a schema")
             schema = T.StructType.fromJson(json.loads(version["schema"]))
-        path, rows = self._write(name, df, schema)
+        merged_meta = {**(version or {}).get("meta", {}), **(meta or {})}
+        path, rows = self._write(name, df, schema, cluster_by=merged_meta.get("cluster_by"))
         new = {
             "schema": schema.json(),
             "paths": [path],
             "rows": rows,
-            "meta": {**(version or {}).get("meta", {}), **(meta or {})},
+            "meta": merged_meta,
             "txns": ((version or {}).get("txns", []) + ([txn] if txn else []))[-1000:],
         }
         self._commit(name, new, None if version is None else version["number"])

@@ -14,6 +14,9 @@ STAR_TABLES = {
     "area_dim": AREA_DIM_SCHEMA,
     "year_dim": YEAR_DIM_SCHEMA,
 }
+# Facts are read by year far more than by anything else; files are sorted so.
+FACT_CLUSTERING = {"cluster_by": ["year_id", "area_code"]}
+CLUSTERING = {"socio_facts": FACT_CLUSTERING}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -33,5 +36,6 @@ def open_warehouse(spark: SparkSession, root: str | None = None,
     store = TableStore(spark, location or fresh_dir(spark, "warehouse"))
     for name, schema in STAR_TABLES.items():
         seed = table_path(root, name) if root else None
-        store.create(name, schema, [seed] if seed and _exists(spark, seed) else [])
+        store.create(name, schema, [seed] if seed and _exists(spark, seed) else [],
+                     meta=CLUSTERING.get(name))
     return store
