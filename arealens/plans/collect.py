@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from arealens.operators import collect as C
-from arealens.schema import METRICS, PANEL_SCHEMA
+from arealens.schema import METRICS, PANEL_SCHEMA, PROFILE_METRICS, SUBJECT_METRICS
 from arealens.session import fresh_dir
 from arealens.sources.csvpanel import read_csv, write_csv
 from arealens.sources.tables import read_table, responses
@@ -118,6 +118,41 @@ FROM (SELECT DISTINCT area_code FROM area_dim) a,
      (SELECT year_id FROM year_dim UNION SELECT year_id FROM year_feed) y
 """
 
+_METRIC_ORDER = ", ".join(
+    [f"('{m}', 'subject', {i})" for i, m in enumerate(SUBJECT_METRICS)]
+    + [f"('{m}', 'profile', {i})" for i, m in enumerate(PROFILE_METRICS)]
+)
+
+REQUEST_URLS_SQL = f"""
+WITH g AS ({REQUEST_GRID_SQL}),
+e AS (SELECT 'subject' AS endpoint UNION ALL SELECT 'profile'),
+m(metric, endpoint, pos) AS (VALUES {_METRIC_ORDER}),
+c AS (SELECT DISTINCT * FROM metric_catalog),
+r AS (SELECT y.year, m.endpoint, m.pos, COALESCE(x.code, d.code) AS code,
+             COALESCE(x.endpoint, d.endpoint) AS code_endpoint
+      FROM (SELECT DISTINCT year FROM g) y CROSS JOIN m
+      LEFT JOIN c x ON x.metric = m.metric AND x.year = y.year
+      LEFT JOIN c d ON d.metric = m.metric AND d.year IS NULL),
+l AS (SELECT year, endpoint, string_agg(code, ',' ORDER BY pos) AS get_list FROM r
+      WHERE code IS NOT NULL AND code_endpoint = endpoint GROUP BY year, endpoint)
+SELECT g.area_code, g.year, e.endpoint,
+       '{C.DEFAULT_BASE_URL}/' || g.year || '/acs/acs5/' || e.endpoint AS url,
+       l.get_list, 'zcta area:' || g.area_code AS geo
+FROM g CROSS JOIN e LEFT JOIN l ON l.year = g.year AND l.endpoint = e.endpoint
+"""
+
+CATALOG_RESOLUTION_SQL = """
+WITH y AS (SELECT DISTINCT year FROM survey_responses),
+c AS (SELECT DISTINCT * FROM metric_catalog),
+m AS (SELECT DISTINCT metric FROM c)
+SELECT m.metric, y.year, COALESCE(x.endpoint, d.endpoint) AS endpoint, COALESCE(x.code, d.code) AS code,
+       COALESCE(x.value_type, d.value_type) AS value_type
+FROM m CROSS JOIN y
+LEFT JOIN c x ON x.metric = m.metric AND x.year = y.year
+LEFT JOIN c d ON d.metric = m.metric AND d.year IS NULL
+WHERE x.code IS NOT NULL OR d.code IS NOT NULL
+"""
+
 _PLAIN = r"'^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
 
 

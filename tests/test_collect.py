@@ -186,3 +186,11 @@ def test_distinct_areas_within_bound(spark, scale):
     assert set(got) == set(exact)
     for k, areas in exact.items():
         assert abs(got[k] - len(areas)) <= 0.05 * len(areas), k
+
+
+def test_request_urls_match_sql(spark, root, duck):
+    assert_matches_sql(P.request_urls(spark, root), duck, P.REQUEST_URLS_SQL)
+
+
+def test_catalog_resolution_matches_sql(spark, root, duck):
+    assert_matches_sql(P.catalog_resolution(spark, root), duck, P.CATALOG_RESOLUTION_SQL)
