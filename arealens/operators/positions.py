@@ -60,15 +60,22 @@ def with_positions(df: DataFrame, order: list, name: str = "_pos",
     )
 
 
+def _row_hash(df: DataFrame):
+    """A deterministic per-row key that lets range partitioning split runs of equal values."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def competition_rank_desc(df: DataFrame, groups: list[str], value: str,
                           rank: str = "rank", size: str = "size") -> DataFrame:
     """rank = 1 + number of rows in the group with a strictly greater value.
 
     Rows with a NULL value are dropped. ``size`` is the number of ranked rows
-    in the group. Ties share a rank.
+    in the group. Ties share a rank. A row hash orders ties, so even a value
+    shared by a third of all rows is spread over many partitions; the first
+    position of each value is then found by aggregation across partitions.
     """
     ranked = df.where(F.col(value).isNotNull())
-    pos = with_positions(ranked, [*groups, F.col(value).desc()])
+    pos = with_positions(ranked, [*groups, F.col(value).desc(), _row_hash(ranked)])
     group_start = broadcast_if_bounded(
         pos.groupBy(*groups).agg(F.min("_pos").alias("_g0"), F.count(F.lit(1)).alias(size)),
         MAX_BROADCAST_GROUPS)
@@ -87,7 +94,7 @@ def exact_median(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     NULL values are ignored. Returns groups, ``median_value`` and ``count``.
     """
     valued = df.where(F.col(value).isNotNull())
-    pos = with_positions(valued, [*groups, value])
+    pos = with_positions(valued, [*groups, value, _row_hash(valued)])
     starts = broadcast_if_bounded(
         pos.groupBy(*groups).agg(F.min("_pos").alias("_g0"), F.count(F.lit(1)).alias("count")),
         MAX_BROADCAST_GROUPS)

@@ -8,6 +8,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from arealens.operators.positions import competition_rank_desc, exact_median, with_positions
 
@@ -58,3 +59,18 @@ def test_exact_median_matches_brute_force(spark):
             by_group.setdefault(g, []).append(v)
     want = {g: (statistics.median(vs), len(vs)) for g, vs in by_group.items()}
     assert got == want
+
+
+def test_one_value_held_by_most_rows_is_split(spark):
+    # Made-up rows: one group where almost every row has the same value.
+    rows = [(i, "hot", 0.0 if i % 50 else float(i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id int, grp string, v double")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ranked = competition_rank_desc(df, ["grp"], "v").collect()
+    zeros = [r for r in ranked if r["v"] == 0.0]
+    assert {r["rank"] for r in zeros} == {1 + sum(1 for _, _, v in rows if v > 0.0)}
+    median = exact_median(df, ["grp"], "v").first()
+    assert median["median_value"] == 0.0 and median["count"] == 4000
+    pos = with_positions(df, ["grp", "v", "id"])
+    sizes = pos.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(sizes) > 1
