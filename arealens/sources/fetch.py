@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from arealens.schema import RESPONSE_SCHEMA
 from arealens.session import shared_dir
+from arealens.sources.store import TableStore, Written
 
 Transport = Callable[[dict, float], tuple]
 
@@ -118,3 +119,13 @@ def fetch_responses(requests: DataFrame, run_id: int, transport: Transport = htt
         "area_code", "year", "endpoint", "attempt", "status", "body", "fetched_at",
         F.localtimestamp().alias("landed_at"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in RESPONSE_SCHEMA.fields])
+
+
+def land_responses(fetched: DataFrame, store: TableStore, table: str = "survey_responses") -> Written:
+    """Append fetched answers to the landing table in one commit, creating it if absent.
+
+    Downstream decoding reads the landed rows, never the service, so a rerun
+    of decoding or a lost executor never repeats a request.
+    """
+    store.create(table, RESPONSE_SCHEMA)
+    return store.append(table, fetched)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from arealens.plans import collect as PC
 from arealens.plans.refresh import end_to_end_refresh
 from arealens.schema import RESPONSE_SCHEMA
-from arealens.sources.fetch import API_KEY_VARIABLE, fetch_responses
+from arealens.sources.fetch import API_KEY_VARIABLE, fetch_responses, land_responses
+from arealens.sources.store import TableStore
 from arealens.sources.warehouse import open_warehouse
 
 
@@ -44,6 +45,16 @@ def test_fetch_lands_every_attempt(spark, root):
     assert outcomes == {"ok", "http_error", "transport_error"}
 
 
+def test_landing_appends_once_per_run(spark, root, tmp_path):
+    requests = PC.request_urls(spark, root).where(F.col("year") == 2022)
+    store = TableStore(spark, str(tmp_path / "landing"))
+    first = land_responses(fetch_responses(requests, 1, fake_service, backoff=0.0), store)
+    second = land_responses(fetch_responses(requests, 2, fake_service, backoff=0.0), store)
+    landed = store.read("survey_responses")
+    assert landed.count() == first.rows + second.rows
+    assert landed.select("response_id").distinct().count() == landed.count()
+
+
 def test_end_to_end_refresh(spark, root, duck, tmp_path):
     extract = end_to_end_refresh(spark, root, str(tmp_path / "wh"))
     facts = duck.sql("SELECT COUNT(*), MAX(fact_id) FROM socio_facts").fetchall()[0]
