@@ -138,8 +138,6 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reference SQL -------------------------------------------------------------
 
-_FACT_COLS = ", ".join(FACT_SCHEMA.fieldNames())
-
 DERIVED_METRICS_SQL = f"""
 SELECT fact_id, {D.rent_burden()} AS rent_burden_pct, {D.hardship_four()} AS hardship_four,
        {D.hardship_five()} AS hardship_five
