@@ -17,6 +17,7 @@ executor and never written to a column, a log line or an error text.
 from __future__ import annotations
 
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -24,6 +25,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,10 @@ from arealens.schema import RESPONSE_SCHEMA
 from arealens.session import shared_dir
 from arealens.sources.store import TableStore, Written
 
+# Tasks run this module's functions; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Transport = Callable[[dict, float], tuple]
 
 API_KEY_VARIABLE = "SURVEY_API_KEY"
