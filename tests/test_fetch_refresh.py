@@ -1,7 +1,9 @@
 """The fetch source with an injected transport, and the end-to-end refresh."""
 
 import os
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from arealens.plans import collect as PC
@@ -12,6 +14,10 @@ from arealens.sources.store import TableStore
 from arealens.sources.warehouse import open_warehouse
 
 
+# The made-up service below runs in tasks; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def fake_service(request, timeout):
     # A made-up service: areas whose code starts with a multiple of 3 time out once,
     # and profile requests before 2015 are refused.
