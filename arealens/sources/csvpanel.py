@@ -28,12 +28,21 @@ def write_csv(df: DataFrame, path: str) -> int:
     return int(observed.get["rows"])
 
 
+# The parser reports an unquoted empty field as this marker (it cannot occur in
+# text), so an empty field reads as NULL while a quoted "" stays empty text.
+_EMPTY_FIELD = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder with its header and a declared schema; malformed lines fail the read."""
+    """Read a CSV folder with its header and a declared schema; malformed lines fail the read.
+
+    An empty field is NULL; a quoted empty string ("") is empty text.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("nullValue", "")
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
