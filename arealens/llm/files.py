@@ -32,7 +32,7 @@ def new_file(folder: str):
 
 def open_file(folder: str, name: str):
     store, path = fs.FileSystem.from_uri(folder)
-    return store.open_input_stream(f"{path}/{name}")
+    return store.open_input_stream(f"{path}/{name}", compression=None)
 
 
 def move(folder: str, old: str, new: str) -> None:

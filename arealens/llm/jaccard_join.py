@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arealens.llm.common import read, row_key, ship_package, staged, text_of
+from arealens.llm.common import pack, read, row_key, ship_package, staged, text_of, unpack
 from arealens.llm.components import components
 from arealens.llm.spans import in_chunks, mixed, span_hashes, spans
 
@@ -253,10 +253,11 @@ def _links(sets: DataFrame) -> DataFrame:
 
 
 def linked(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, n_shingles, component_id`` for each row of ``doc_id, text``.
+    """``doc_id, key, n_shingles, component, component_id`` for each row of ``doc_id, text``.
 
-    ``key`` identifies the row (see ``row_key``); ``component_id`` is the least
-    id that links lead to.
+    ``key`` identifies the row (see ``row_key``); ``component`` is equal for
+    rows that links or equal texts connect, and NULL for those known to be
+    alone; ``component_id`` is the least id in it.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs["text"]).alias("text"), row_key(docs, "doc_id", "text").alias("key"))
@@ -266,10 +267,19 @@ def linked(docs: DataFrame) -> DataFrame:
     links = _links(sets.select("set_id", "n_shingles", "shingles"))
     named = sets.select("set_id", "least").join(links, sets["set_id"] == links["node"], "left").select("set_id", "least", F.coalesce("component", "set_id").alias("component"))
     lowest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = staged(named.join(lowest, "component").select("set_id", "component_id"), "jaccard-names")
-    return found.drop("shingles").join(named, "set_id", "left").select("doc_id", "key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = staged(named.join(lowest, "component").select("set_id", "component", "component_id"), "jaccard-names")
+    return found.drop("shingles").join(named, "set_id", "left").select("doc_id", "key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The documents with only one of each component: that of the least id."""
+    found = staged(linked(docs).where("component IS NOT NULL"), "jaccard-members")
+    first = found.groupBy("component").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = found.join(staged(first.select("component", "first"), "jaccard-first"), "component").where("key <> first.key").select("key").distinct()
+    rows = pack(docs, key=row_key(docs, "doc_id", "text"))
+    return unpack(rows.join(staged(copies, "jaccard-copies"), "key", "left_anti"))
 
 
 def similarity_components(spark: SparkSession, root: str) -> DataFrame:
     """The shingle count of every document and the component that its links put it into."""
-    return linked(read(spark, root, "documents").select("doc_id", "text")).drop("key")
+    return linked(read(spark, root, "documents").select("doc_id", "text")).drop("key", "component")

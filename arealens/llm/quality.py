@@ -13,8 +13,9 @@ the closest share is a run of bins and no group is ever gathered or sorted.
 
 Results for odd input: a NULL or empty text has no words and fails the plain
 limits; NULL language or source is a value like any other; groups too small
-for an estimate are pooled by language, then over all, and if the pool is
-still too small their documents are kept; repeated rows get equal verdicts.
+for an estimate are pooled by language, and what is still too small is measured
+against all documents; with fewer than MIN_GROUP documents in all, every one
+that passes the plain limits is kept; repeated rows get equal verdicts.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ LEAST_SCATTER = (0.05, 0.08, 0.16, 0.16)
 #: Largest Mahalanobis distance of a kept document.
 MAX_DISTANCE = 4.5
 
+#: The group of documents that have no estimates of their own; it rests on all documents.
+WHOLE = "all"
+
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VECTOR = ("x0", "x1", "x2", "x3")
 
@@ -94,7 +98,7 @@ def _with_group(stats: DataFrame) -> DataFrame:
               .select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"),
                       F.when(F.col("n") >= MIN_GROUP, F.col("own"))
                       .when(F.col("pool") >= MIN_GROUP, F.concat(F.lit("lang "), F.coalesce("lang", F.lit("\x00"))))
-                      .otherwise("all").alias("grp")))
+                      .otherwise(WHOLE).alias("grp")))
     same = stats["lang"].eqNullSafe(F.col("g_lang")) & stats["source"].eqNullSafe(F.col("g_source"))
     return stats.join(staged(groups, "quality-groups"), same).drop("g_lang", "g_source")
 
@@ -169,7 +173,8 @@ def judged(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     stats = staged(stats.withColumns({**dict(zip(VECTOR, _vector())), "base_failed": base_failed}), "quality-statistics")
     grouped = _with_group(stats)
-    vectors = staged(grouped.where(~F.col("base_failed")).select("grp", *VECTOR), "quality-vectors")
+    own = F.when(F.col("grp") == WHOLE, F.array(F.lit(WHOLE))).otherwise(F.array("grp", F.lit(WHOLE)))
+    vectors = staged(grouped.where(~F.col("base_failed")).select(F.explode(own).alias("grp"), *VECTOR), "quality-vectors")
     distance = F.sqrt(_distance())
     kept = ~F.col("base_failed") & F.coalesce(distance <= MAX_DISTANCE, F.lit(True))
     return unpack(grouped.join(scatter_estimates(vectors), "grp", "left").withColumns({"distance": distance, "kept": kept}),
