@@ -50,8 +50,8 @@ SHORT, LONG, SPACE, EDGE, BREAK = range(4, 9)
 FRESH, IN_LETTER, IN_NUMBER, IN_OTHER, JOINED, IN_BLANK, TAIL, LONG_TAIL = range(8)
 
 #: Characters scanned at once, and the pieces a worker remembers.
-BLOCK = 1 << 20
-MAX_PIECES = 400_000
+BLOCK = 1 << 19
+MAX_PIECES = 250_000
 #: Bytes up to which pieces are merged side by side; longer ones take a queue each.
 ROW_WIDTHS = (0, 5, 8, 11, 15, 22, 48)
 NEVER = np.int32(2**31 - 1)

@@ -104,7 +104,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents without later copies of line runs, and how many lines each lost (``n_removed``)."""
     runs = staged(repeated_runs(docs), "lines-runs")
-    rows = pack(docs, key=row_key(docs, "doc_id", "text"), text=docs["text"]).join(runs, "key", "left")
+    rows = pack(docs, key=row_key(docs, "doc_id", "text"), text=docs["text"])
+    rows = rows.join(runs.hint("merge"), "key", "left")  # runs grow with the corpus: the same plan at every size
 
     def kept(lines: Column) -> Column:
         start = lambda i: F.coalesce(F.get("runs", i - 1)["to"] + 1, F.lit(0))

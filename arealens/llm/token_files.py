@@ -20,6 +20,7 @@ from __future__ import annotations
 import io
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -34,15 +35,16 @@ from arealens.llm.spans import in_chunks, numbered, span_hashes, spans
 from arealens.session import fresh_dir
 
 #: Characters tokenized at once, tokens per file, and the words a worker remembers.
-CHUNK, FILE_TOKENS, MAX_WORDS = 1 << 20, 4_000_000, 300_000
+CHUNK, FILE_TOKENS, MAX_WORDS = 1 << 19, 4_000_000, 250_000
 NO_ID = -(1 << 63)
 
 
 class Tokenizer:
     """A tokenizer file and the ids of the words it has met.
 
-    For tokenizers that drop white space, so that a text's ids are those of its
-    words, one after the other.
+    For tokenizers that lower case, drop white space and never join a letter
+    with a mark other than the apostrophe, so that a text's ids are those of
+    its words, one after the other.
     """
 
     def __init__(self, path: str):
@@ -51,11 +53,28 @@ class Tokenizer:
 
         self.library = Library.from_file(path)
         self.library.encode_special_tokens = True
+        ends = [i for token, i in self.library.get_vocab().items() if token.endswith("</w>")]
+        self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends_word[ends] = True
         self.restart()
 
     def restart(self) -> None:
         self.words: dict[str, int] = {}
-        self.ids, self.counts = [], []
+        self.ids, self.ends = array("i"), array("q", [0])
+
+    def learn(self, words: list[str]) -> None:
+        """Ask the library for new words; plain ones many at a time, as each ends where a token says so."""
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        other = [w for w in words if not (w.isascii() and w.isalpha())]
+        for at in range(0, len(plain), 1000):
+            ids = np.array(self.library.encode(" ".join(plain[at : at + 1000]), add_special_tokens=False).ids, np.int32)
+            self.ends.extend((len(self.ids) + 1 + np.flatnonzero(self.ends_word[ids])).tolist())
+            self.ids.frombytes(ids.tobytes())
+        for at in range(0, len(other), 1000):
+            for found in self.library.encode_batch_fast(other[at : at + 1000], add_special_tokens=False):
+                self.ids.extend(found.ids)
+                self.ends.append(len(self.ids))
+        self.words.update(zip(plain + other, range(len(self.words), len(self.words) + len(words))))
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and each text's count."""
@@ -63,25 +82,35 @@ class Tokenizer:
             self.restart()
         joined = " ".join([*texts, ""])
         codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
-        edges = np.flatnonzero(np.diff(np.concatenate([[True], blank])))
-        starts, ends = edges[::2], edges[1::2]
+        kind = _KINDS[np.minimum(codes, 128)]
+        before = np.concatenate([[BLANK], kind[:-1]])
+        apart = ((kind == LETTER) & (before == MARK)) | ((kind == MARK) & (before == LETTER))
+        starts = np.flatnonzero((kind != BLANK) & ((before == BLANK) | apart))
+        ends = np.flatnonzero((before != BLANK) & ((kind == BLANK) | apart))
+        codes = np.where((codes >= 65) & (codes <= 90), codes + np.uint32(32), codes)
         numbers, first = numbered(span_hashes(codes, starts, ends))
-        distinct = [joined[a:z] for a, z in zip(starts[first].tolist(), ends[first].tolist())]
-        new = [w for w in distinct if w not in self.words]
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = len(self.words)
-            ids = found.ids
-            self.ids += ids
-            self.counts.append(len(ids))
-        counts = np.array(self.counts, np.int64)
+        distinct = [_lowered(joined[a:z]) for a, z in zip(starts[first].tolist(), ends[first].tolist())]
+        self.learn([w for w in distinct if w not in self.words])
         at = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))[numbers]
-        ids = np.array(self.ids, np.int64)[spans((np.cumsum(counts) - counts)[at], counts[at])]
+        bounds = np.array(self.ends)
+        counts = bounds[at + 1] - bounds[at]
+        ids = np.array(self.ids)[spans(bounds[at], counts)]
         text_ends = np.cumsum([len(t) + 1 for t in texts])
-        sizes = np.bincount(np.searchsorted(text_ends, starts, side="right"), weights=counts[at], minlength=len(texts)).astype(np.int64)
+        sizes = np.bincount(np.searchsorted(text_ends, starts, side="right"), weights=counts, minlength=len(texts)).astype(np.int64)
         return np.insert(ids, np.cumsum(sizes), end), sizes + 1
 
 
+#: Kinds of code points; a word also ends between an ASCII letter and an ASCII mark.
+BLANK, LETTER, MARK, JOINING = range(4)
+_KINDS = np.array([BLANK if c == 32 or 9 <= c <= 13 else LETTER if chr(c).isalpha() and c < 128 else MARK if chr(c) in "!\"#$%&()*+,-./:;=?@[]^_`{}~" else JOINING
+                   for c in range(129)], np.uint8)
+_ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
+
+
+def _lowered(word: str) -> str:
+    return word.lower() if word.isascii() else word.translate(_ASCII_LOWER)
+
+
 @lru_cache(2)
 def tokenizer(path: str) -> Tokenizer:
     return Tokenizer(path)

@@ -37,7 +37,7 @@ def test_files_return_the_library_s_ids_in_order(spark, monkeypatch):
     library = Tokenizer.from_file(path())
     library.encode_special_tokens = True
     draw = random.Random(8)
-    mixed = ["".join(draw.choices(["'", " ", "\n", "s", "É", "9", "!", "　", "\x85", "日", "🙂", "́", "Σ", "<|endoftext|>", "İ"], k=30)) for _ in range(300)]
+    mixed = ["".join(draw.choices(["'", " ", "\n", "s", "É", "9", "!", "　", "\x85", "日", "🙂", "́", "Σ", "<|endoftext|>", "İ", ".", ",", "a", "Re", "(", "-"], k=30)) for _ in range(300)]
     texts = [*ODD_TEXTS, *mixed, *[sentence(draw, draw.randint(1, 90)) for _ in range(200)]]
     out = fresh_dir(spark, "test-files")
     rows = {r.doc_id: r for r in read_files(write_files(encoded(documents(spark, texts), path(), 1), out), out).collect()}
