@@ -21,8 +21,13 @@ def col(c) -> Column:
 
 
 def exact(c) -> Column:
-    """A double or integer column as an exact decimal (shortest text form)."""
-    return col(c).cast("decimal(20,9)")
+    """A double or integer column as an exact decimal (shortest text form); NULL from 1e14 on."""
+    return col(c).try_cast("decimal(32,18)")
+
+
+def or_plain(rounded: Column, plain: Column) -> Column:
+    """``rounded``, or the plain double result where a value is too large to hold tenths."""
+    return F.coalesce(rounded, plain)
 
 
 def round1(dec: Column) -> Column:
@@ -61,7 +66,8 @@ def mean_exact1(*cols) -> Column:
 
 def mean_round1(*cols) -> Column:
     """Unweighted mean of the columns, NULL if any is NULL, rounded to one decimal."""
-    return mean_exact1(*cols).cast("double")
+    plain = sum((col(c).cast("double") for c in cols[1:]), col(cols[0]).cast("double")) / F.lit(float(len(cols)))
+    return or_plain(mean_exact1(*cols).cast("double"), plain)
 
 
 HARDSHIP_FOUR = ("poverty_rate", "unemployment_rate", "uninsured_rate", "no_vehicle_pct")
@@ -91,13 +97,15 @@ def hardship_five(prefix: str = "") -> Column:
 
 def diff_round1(end, start) -> Column:
     """``end - start`` rounded to one decimal from the exact difference."""
-    return round1(exact(end) - exact(start))
+    return or_plain(round1(exact(end) - exact(start)), col(end).cast("double") - col(start).cast("double"))
 
 
 def pct_change_round1(end, start) -> Column:
     """``(end - start) / start * 100`` rounded to one decimal; NULL when start is 0."""
-    change = (exact(end) - exact(start)) * F.lit(100).cast("decimal(3,0)")
-    return round1(F.try_divide(change, exact(start)))
+    first, last = (col(c).try_cast("decimal(24,12)") for c in (start, end))
+    change = (last - first) * F.lit(100).cast("decimal(3,0)")
+    plain = F.try_divide((col(end).cast("double") - col(start).cast("double")) * 100, col(start).cast("double"))
+    return or_plain(round1(F.try_divide(change, first)), plain)
 
 
 def sum_round1(*cols) -> Column:
@@ -105,7 +113,7 @@ def sum_round1(*cols) -> Column:
     total = exact(cols[0])
     for c in cols[1:]:
         total = total + exact(c)
-    return round1(total)
+    return or_plain(round1(total), sum((col(c).cast("double") for c in cols[1:]), col(cols[0]).cast("double")))
 
 
 # White space in the Unicode sense: Java's whitespace plus the no-break spaces and NEL.

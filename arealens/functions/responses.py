@@ -23,10 +23,11 @@ OUTCOMES = ["ok", "empty", "malformed", "http_error", "transport_error"]
 # A JSON string literal (escapes included), matched without backtracking.
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # The skeleton of a well-formed body once each string literal became the letter s.
+# Its loops never give back what they took, so a body of any number of rows needs no deeper stack.
 _WS = r"[ \t\n\r]*"
 _CELL = r"(?:s|null)"
-_ROW = rf"\[{_WS}(?:{_CELL}(?:{_WS},{_WS}{_CELL})*)?{_WS}\]"
-SKELETON = rf"^{_WS}\[{_WS}(?:{_ROW}(?:{_WS},{_WS}{_ROW})*)?{_WS}\]{_WS}$"
+_ROW = rf"\[{_WS}(?:{_CELL}(?:{_WS},{_WS}{_CELL})*+)?{_WS}\]"
+SKELETON = rf"^{_WS}\[{_WS}(?:{_ROW}(?:{_WS},{_WS}{_ROW})*+)?{_WS}\]{_WS}$"
 
 
 def cells(body: str = "body") -> Column:

@@ -364,17 +364,11 @@ def coerce_metrics(lines: DataFrame) -> DataFrame:
 def cleaning_audit(lines: DataFrame) -> DataFrame:
     """Per metric: how many staged values were kept, empty, negative or unparseable.
 
-    One pass with one aggregate per metric and status, then eleven rows.
+    Each value's status is found once, then counted by metric.
     """
     statuses = ["kept", "empty", "negative", "unparseable"]
-    aggs = [F.count(F.lit(1)).alias("values")]
-    for m in METRICS:
-        status = N.text_status(m)
-        aggs += [F.count(F.when(status == F.lit(s), 1)).alias(f"{m}__{s}") for s in statuses]
-    wide = lines.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col("values").alias("values"),
-                 *[F.col(f"{m}__{s}").alias(s) for s in statuses])
-        for m in METRICS
-    ])
-    return wide.select(F.inline(entries))
+    found = F.array(*[F.struct(F.lit(m).alias("metric"), N.text_status(m).alias("status")) for m in METRICS])
+    counts = lines.select(F.inline(found)).groupBy("metric").agg(
+        F.count(F.lit(1)).alias("values"), *[F.count_if(F.col("status") == s).alias(s) for s in statuses])
+    names = lines.sparkSession.createDataFrame([(m,) for m in METRICS], "metric string")
+    return names.join(counts, "metric", "left").fillna(0)

@@ -84,16 +84,20 @@ def load_lines(store: TableStore, lines: DataFrame, contiguous_batch: bool = Fal
 
 
 def load_star_schema(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Whole load job: merge both dimensions, then append every staged line as a fact.
+    """Whole load job: append every staged line as a fact, then merge both dimensions.
+
+    The facts come first because only they can fail on bad input (a year that
+    is no integer); then no table has changed.
 
     No duplicate check: every line of ``panel_batches`` becomes a fact row,
     numbered after the largest existing id in (batch_id, line_no) order.
     Returns the appended rows.
     """
     store = open_warehouse(spark, root, warehouse)
+    loaded = load_lines(store, read_table(spark, root, "panel_batches"))
     _merge_area(store, spark, root)
     _merge_year(store, spark, root)
-    return load_lines(store, read_table(spark, root, "panel_batches"))
+    return loaded
 
 
 def load_facts_skip_existing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ def write_csv(df: DataFrame, path: str) -> int:
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return int(observed.get["rows"])

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arealens.operators.positions import with_positions
 from arealens.schema import RESPONSE_SCHEMA
 from arealens.session import shared_dir
 from arealens.sources.store import TableStore, Written
@@ -41,6 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[dict, float], tuple]
 
 API_KEY_VARIABLE = "SURVEY_API_KEY"
+# Low bits of a response id that number the answers of a run.
+POSITION_BITS = 36
 
 FETCHED_SCHEMA = T.StructType([
     T.StructField("area_code", T.StringType(), True),
@@ -111,16 +114,19 @@ def fetch_responses(requests: DataFrame, run_id: int, transport: Transport = htt
                     backoff: float = 1.0, requests_per_second: float | None = None) -> DataFrame:
     """Send every request and land each attempt as a response row of the landing schema.
 
-    Response ids are ``run_id`` in the high bits and a unique position in
-    the low bits, so ids of different runs never collide.
+    Response ids are ``run_id`` in the high bits and the answer's position
+    among all of the run in the low bits, so no two answers share an id.
     """
+    if not 0 <= run_id < 1 << 63 - POSITION_BITS:
+        raise ValueError(f"run_id {run_id} doesn't fit beside {POSITION_BITS} bits of position")
     shared_dir(requests.sparkSession)
     spread = requests.repartition(partitions) if partitions else requests
     fetched = spread.mapInPandas(
         _fetch_partition(transport, max_attempts, timeout, backoff, requests_per_second), FETCHED_SCHEMA
     ).checkpoint(eager=True)
-    return fetched.select(
-        (F.lit(run_id).cast("long") * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("response_id"),
+    numbered = with_positions(fetched, ["area_code", "year", "endpoint", "attempt", "fetched_at"], name="position")
+    return numbered.select(
+        (F.lit(run_id << POSITION_BITS) + F.col("position")).alias("response_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         "area_code", "year", "endpoint", "attempt", "status", "body", "fetched_at",
         F.localtimestamp().alias("landed_at"),

@@ -43,6 +43,24 @@ class Written:
     path: str | None
 
 
+def _is_done(version: dict, txn: str) -> bool:
+    """Whether a tag, or a later batch of the same stream, is committed already."""
+    stream, _, batch = txn.rpartition("#")
+    if not (stream and batch.isdigit()):
+        return txn in version.get("txns", [])
+    return any(int(n) >= int(batch) for s, _, n in (t.rpartition("#") for t in version.get("txns", [])) if s == stream and n.isdigit())
+
+
+def _with_tag(version: dict | None, txn: str | None) -> list[str]:
+    """The committed tags and a new one. Of a stream's tags, ``<stream>#<batch>``, only the last is kept."""
+    tags = (version or {}).get("txns", [])
+    if txn is None:
+        return tags
+    stream, _, batch = txn.rpartition("#")
+    return [t for t in tags if not (stream and batch.isdigit() and t.rpartition("#")[0] == stream)] + [txn]
+
+
+
 class TableStore:
     """Versioned Parquet tables under one folder (local, HDFS or object store)."""
 
@@ -102,7 +120,7 @@ class TableStore:
 
     def has_transaction(self, name: str, txn: str) -> bool:
         version = self.current(name)
-        return version is not None and txn in version.get("txns", [])
+        return version is not None and _is_done(version, txn)
 
     def _commit(self, name: str, version: dict, expected: int | None) -> int:
         number = 0 if expected is None else expected + 1
@@ -188,7 +206,7 @@ class TableStore:
         version = self.current(name)
         if version is None:
             raise KeyError(f"no table {name!r} in {self.location}")
-        if txn is not None and txn in version.get("txns", []):
+        if txn is not None and _is_done(version, txn):
             return Written(0, None)
         schema = T.StructType.fromJson(json.loads(version["schema"]))
         path, rows = self._write(name, df, schema, extra, version.get("meta", {}).get("cluster_by"))
@@ -197,7 +215,7 @@ class TableStore:
             "paths": version["paths"] + [path],
             "rows": None if version.get("rows") is None else version["rows"] + rows,
             "meta": {**version.get("meta", {}), **(meta or {})},
-            "txns": (version.get("txns", []) + ([txn] if txn else []))[-1000:],
+            "txns": _with_tag(version, txn),
         }
         self._commit(name, new, version["number"])
         return Written(rows, path)
@@ -210,7 +228,7 @@ class TableStore:
         before the new version becomes visible.
         """
         version = self.current(name)
-        if version is not None and txn is not None and txn in version.get("txns", []):
+        if version is not None and txn is not None and _is_done(version, txn):
             return Written(0, None)
         if schema is None:
             if version is None:
@@ -223,7 +241,7 @@ class TableStore:
             "paths": [path],
             "rows": rows,
             "meta": merged_meta,
-            "txns": ((version or {}).get("txns", []) + ([txn] if txn else []))[-1000:],
+            "txns": _with_tag(version, txn),
         }
         self._commit(name, new, None if version is None else version["number"])
         return Written(rows, path)
@@ -258,7 +276,7 @@ class TableStore:
         version = self.current(name)
         if version is None:
             raise KeyError(f"no table {name!r} in {self.location}")
-        if txn is not None and txn in version.get("txns", []):
+        if txn is not None and _is_done(version, txn):
             return Written(0, None)
         schema = T.StructType.fromJson(json.loads(version["schema"]))
         path = self._new_data_dir(name)
@@ -276,7 +294,7 @@ class TableStore:
             "paths": kept + written,
             "rows": None,
             "meta": {**version.get("meta", {}), **(meta or {})},
-            "txns": (version.get("txns", []) + ([txn] if txn else []))[-1000:],
+            "txns": _with_tag(version, txn),
         }
         self._commit(name, new, version["number"])
         return Written(rows, path)

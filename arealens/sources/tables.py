@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arealens.schema import TABLE_SCHEMAS
+from arealens.sources.store import TableStore
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,8 +18,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One pipeline table with its declared schema and declared column order."""
+    """One pipeline table with its declared schema and declared column order.
+
+    ``root`` is a folder of Parquet tables or a warehouse that jobs load into;
+    a warehouse table is read as of its newest commit.
+    """
     schema = TABLE_SCHEMAS[name]
+    store = TableStore(spark, root)
+    if store.exists(name):
+        return store.read(name).select(*schema.fieldNames())
     df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select(*schema.fieldNames())
 

@@ -59,11 +59,13 @@ def upsert_panel(store: TableStore, changed: DataFrame, txn: str,
     """Replace the panel rows of the changed keys and fill the grid, in one commit.
 
     Only the buckets holding changed areas are read and rewritten, unless
-    the batch brings a new survey year.
+    the batch brings a new survey year. The first commit fixes the number of
+    buckets; later calls use that number whatever they pass.
     """
     if store.has_transaction(PANEL_TABLE, txn):
         return
     known_years = store.meta(PANEL_TABLE).get("years", [])
+    buckets = store.meta(PANEL_TABLE).get("buckets", buckets)
     batch_years = bounded_values(changed, "year", C.MAX_YEARS)
     if batch_years is None:
         raise ValueError(f"more than {C.MAX_YEARS} distinct survey years")
@@ -79,7 +81,7 @@ def upsert_panel(store: TableStore, changed: DataFrame, txn: str,
     merged = kept.unionByName(updates)
     rows = merged.unionByName(_fill_grid(merged, years))
     store.replace_buckets(PANEL_TABLE, rows.withColumn(BUCKET, bucket_of(F.col("area_code"), buckets)),
-                          BUCKET, touched, txn=txn, meta={"years": years})
+                          BUCKET, touched, txn=txn, meta={"years": years, "buckets": buckets})
 
 
 def start_panel_stream(spark: SparkSession, source: str, catalog: C.Catalog, store: TableStore,

@@ -116,3 +116,16 @@ def test_upsert_rewrites_only_touched_buckets(spark, root, tmp_path):
     assert all(p.rsplit("/", 1)[-1].startswith(BUCKET + "=") for p in after)
     upsert_panel(store, one_area, "second", buckets=8)
     assert set(store.current(PANEL_TABLE)["paths"]) == after
+
+
+def test_a_restart_with_another_bucket_count_repeats_no_key(spark, root, tmp_path):
+    from arealens.schema import PANEL_SCHEMA
+    from arealens.streaming.panel import panel_choices, upsert_panel
+
+    choices = panel_choices(read_table(spark, root, "survey_responses"), PC.catalog(spark, root))
+    store = TableStore(spark, str(tmp_path / "b"))
+    store.create(PANEL_TABLE, PANEL_SCHEMA)
+    upsert_panel(store, choices, "first", buckets=4)
+    upsert_panel(store, choices, "second", buckets=9)
+    panel = store.read(PANEL_TABLE)
+    assert panel.count() == panel.select("area_code", "year").distinct().count()
