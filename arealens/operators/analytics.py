@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from arealens.functions import numeric as N
 from arealens.operators.positions import competition_rank_desc, exact_median
 from arealens.operators.values import area_year_values, pivot_periods, to_long
 from arealens.schema import DEFAULT_YEAR, METRICS, WIDE_YEARS
+from arealens.session import shared_dir
+
+#: What living conditions are compared by.
+CONDITIONS = ["hs_grad_rate", "no_vehicle_pct", "poverty_rate", "unemployment_rate", "uninsured_rate"]
 
 
 def year_over_year_change(facts: DataFrame) -> DataFrame:
@@ -227,3 +233,50 @@ def rent_burden_trend(facts: DataFrame, start: int = 2019, end: int = 2022) -> D
         F.col("_e").cast("double").alias("burden_end"),
         (F.col("_e") - F.col("_s")).cast("double").alias("change"),
     )
+
+
+def metric_continuity(facts: DataFrame) -> DataFrame:
+    """How well each metric agrees, over areas, with itself in the survey year before.
+
+    A low correlation is a sign that the metric changed its meaning, for
+    example because its survey variable was renumbered.
+    """
+    years = facts.select("year_id").where("year_id IS NOT NULL").distinct()
+    # One row per survey year, so one task and a broadcast are enough.
+    steps = years.select("year_id", F.lag("year_id").over(Window.orderBy("year_id")).alias("prev_year_id")).where("prev_year_id IS NOT NULL")
+    before = F.lag(F.struct("year_id", *METRICS)).over(Window.partitionBy("area_code").orderBy("year_id"))
+    both = area_year_values(facts).withColumn("before", before).join(F.broadcast(steps), "year_id").where("before.year_id = prev_year_id")
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("now"), F.col(f"before.{m}").alias("then")) for m in METRICS])
+    long = both.select("year_id", F.inline(pairs)).where("now IS NOT NULL AND then IS NOT NULL")
+    varies = (F.min("now") < F.max("now")) & (F.min("then") < F.max("then"))
+    spread = F.sqrt(F.var_pop("now") * F.var_pop("then"))
+    found = long.groupBy("year_id", "metric").agg(
+        F.count("*").alias("areas"), F.when(varies, F.try_divide(F.covar_pop("now", "then"), spread)).alias("correlation"),
+        F.avg(F.col("now") - F.col("then")).alias("mean_change"))
+    every = steps.withColumn("metric", F.explode(F.array(*map(F.lit, METRICS))))
+    return every.join(found, ["year_id", "metric"], "left").select(
+        "metric", "year_id", "prev_year_id", F.coalesce("areas", F.lit(0)).cast("bigint").alias("areas"), "correlation", "mean_change")
+
+
+def area_cohorts(facts: DataFrame, year: int = DEFAULT_YEAR, cohorts: int = 2, starts: int = 5) -> DataFrame:
+    """Areas of one year sorted into cohorts of similar living conditions by k-means.
+
+    Each condition is scaled to mean 0 and standard deviation 1. Of several
+    starts the division with the least sum of squared distances counts.
+    Cohorts are numbered by mean poverty rate, lowest first.
+    """
+    shared_dir(facts.sparkSession)
+    areas = area_year_values(facts.where(F.col("year_id") == year), CONDITIONS).dropna(subset=CONDITIONS)
+    size = areas.agg(F.count("*").alias("n"), *[f(m).alias(f"{name}_{m}") for m in CONDITIONS for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    scaled = [((F.col(m) - F.lit(size[f"mean_{m}"])) / F.lit(size[f"sd_{m}"]) if size[f"sd_{m}"] else F.lit(0.0)).alias(f"x_{m}") for m in CONDITIONS]
+    points = areas.select("area_code", "poverty_rate", *scaled).withColumn("point", array_to_vector(F.array(*[f"x_{m}" for m in CONDITIONS]))).checkpoint()
+    if cohorts > 1 and size["n"]:
+        models = [KMeans(k=cohorts, featuresCol="point", predictionCol="group", maxIter=100, tol=1e-7, seed=s).fit(points) for s in range(starts)]
+        grouped = min(models, key=lambda m: m.summary.trainingCost).transform(points)
+    else:
+        grouped = points.withColumn("group", F.lit(0))
+    # One row per cohort.
+    centres = grouped.groupBy("group").agg(F.avg("poverty_rate").alias("poverty"), *[F.avg(f"x_{m}").alias(f"c_{m}") for m in CONDITIONS])
+    centres = centres.withColumn("cohort", F.row_number().over(Window.orderBy("poverty", "group")))
+    distance = F.sqrt(sum((F.pow(F.col(f"x_{m}") - F.col(f"c_{m}"), 2) for m in CONDITIONS), F.lit(0.0)))
+    return grouped.join(F.broadcast(centres), "group").select("area_code", "cohort", distance.alias("distance"))

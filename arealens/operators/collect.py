@@ -330,20 +330,26 @@ def request_urls(grid: DataFrame, catalog: Catalog, base: str = DEFAULT_BASE_URL
     The variable list of each (year, endpoint) is planned from the small
     catalog; no credential is ever placed in a column.
     """
-    year_list = bounded_values(grid, "year", MAX_YEARS)
-    if year_list is None:
-        raise ValueError(f"more than {MAX_YEARS} distinct survey years")
+    requests = grid.withColumn("endpoint", F.explode(F.array(*[F.lit(e) for e in ENDPOINTS])))
+    return _with_addresses(requests, _years(grid), catalog, base)
+
+
+def refetch_requests(responses: DataFrame, catalog: Catalog, base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The requests of ``refetch_list`` with their last outcome, ready to be sent."""
+    return _with_addresses(refetch_list(responses), _years(responses), catalog, base, "last_outcome")
+
+
+def _with_addresses(requests: DataFrame, years: list[int], catalog: Catalog, base: str, *extra: str) -> DataFrame:
     order = {"subject": SUBJECT_METRICS, "profile": PROFILE_METRICS}
     lists = []
-    for y in year_list:
+    for y in years:
         for e in ENDPOINTS:
             codes = [c.code for c in (catalog.resolve(m, y) for m in order[e]) if c and c.endpoint == e]
             lists.append((y, e, ",".join(codes)))
-    # One row per (year, endpoint): bounded by the year domain checked above.
-    lookup = grid.sparkSession.createDataFrame(lists, "year int, endpoint string, get_list string")
-    requests = grid.withColumn("endpoint", F.explode(F.array(*[F.lit(e) for e in ENDPOINTS])))
+    # One row per (year, endpoint): bounded by the year domain.
+    lookup = requests.sparkSession.createDataFrame(lists, "year int, endpoint string, get_list string")
     return requests.join(F.broadcast(lookup), ["year", "endpoint"], "left").select(
-        "area_code", "year", "endpoint",
+        "area_code", "year", "endpoint", *extra,
         F.concat(F.lit(base.rstrip("/") + "/"), F.col("year").cast("string"), F.lit("/acs/acs5/"),
                  F.col("endpoint")).alias("url"),
         "get_list",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
 from arealens.operators.values import area_year_values, bounds_by, scaled, scaled_to_range, to_long
-from arealens.schema import DEFAULT_BENCHMARK, DEFAULT_YEAR, FACT_SCHEMA, METRICS
+from arealens.schema import DEFAULT_BENCHMARK, DEFAULT_YEAR, FACT_SCHEMA, METRICS, WHOLE_METRICS
 from arealens.session import broadcast_if_bounded
 
 
@@ -286,3 +286,27 @@ def first_load_per_key(facts: DataFrame) -> DataFrame:
     keyed = facts.where(F.col("area_code").isNotNull())
     first = keyed.groupBy("area_code", "year_id").agg(F.min(F.struct(*cols)).alias("_r")).select("_r.*")
     return first.unionByName(facts.where(F.col("area_code").isNull()).select(*cols))
+
+
+def repaired_codes(facts: DataFrame, width: int = 11) -> DataFrame:
+    """The facts with zeros put back in front of all-digit area codes shorter than ``width``."""
+    return facts.withColumn("area_code", F.when(is_shortened("area_code", width), F.lpad("area_code", width, "0"))
+                            .otherwise(F.col("area_code")))
+
+
+def is_shortened(code: str, width: int) -> Column:
+    """Whether a code has digits only, and fewer than ``width``."""
+    return F.col(code).rlike(r"\A[0-9]+\z") & (F.length(code) < width)
+
+
+def reconcile(facts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Every stored fact value that differs from the collected panel's, and how."""
+    collected = panel.select("area_code", F.col("year").alias("year_id"), F.struct(*[
+        (N.truncate_whole(F.col(m)) if m in WHOLE_METRICS else F.col(m)).cast("double").alias(m) for m in METRICS]).alias("panel"))
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("stored_value"),
+                                F.col(f"panel.{m}").alias("collected_value")) for m in METRICS])
+    issue = (F.when(F.col("panel").isNull(), "not_collected").when(F.col("stored_value").isNull(), "missing")
+             .when(F.col("collected_value").isNull(), "unsupported").otherwise("different"))
+    rows = facts.join(collected, ["area_code", "year_id"], "left").select("fact_id", "area_code", "year_id", "panel", F.inline(values))
+    return rows.where(~F.col("stored_value").eqNullSafe(F.col("collected_value"))).select(
+        "fact_id", "metric", "area_code", "year_id", "stored_value", "collected_value", issue.alias("issue"))

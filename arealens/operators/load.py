@@ -58,6 +58,13 @@ def fact_rows_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def fact_rows_from_panel(panel: DataFrame, start: int) -> DataFrame:
+    """Every panel row as a fact row, numbered from ``start`` + 1 by year, then area code."""
+    rows = panel.select("area_code", F.col("year").alias("year_id"),
+                        *[(N.truncate_whole(F.col(m)) if m in WHOLE_METRICS else F.col(m)).alias(m) for m in METRICS])
+    return with_positions(rows, ["year_id", "area_code"], name="fact_id", start=start).select(*FACT_SCHEMA.fieldNames())
+
+
 def number_facts(rows: DataFrame, start: int) -> DataFrame:
     """Fact ids start+1, start+2, ... in (batch_id, line_no) order, as fact-table rows."""
     numbered = with_positions(rows, ["batch_id", "line_no"], name="fact_id", start=start)

@@ -77,6 +77,11 @@ def refetch_list(spark: SparkSession, root: str) -> DataFrame:
     return C.refetch_list(responses(spark, root))
 
 
+def refetch_requests(spark: SparkSession, root: str, base: str = C.DEFAULT_BASE_URL) -> DataFrame:
+    """Exactly the requests that have no good answer yet, as the next run must send them."""
+    return C.refetch_requests(responses(spark, root), catalog(spark, root), base)
+
+
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per year and endpoint: how much of the request grid has an ok response."""
     return C.panel_coverage(responses(spark, root))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arealens.operators import facts as O
 from arealens.plans import duck as D
+from arealens.plans.collect import build_panel
 from arealens.schema import (
     DEFAULT_BENCHMARK,
     DEFAULT_YEAR,
@@ -126,6 +127,11 @@ def gap_widening_areas(spark: SparkSession, root: str, metric: str = "median_inc
     return O.gap_widening_areas(facts(spark, root), metric, benchmark)
 
 
+def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fact values that differ from what the landed survey answers give."""
+    return O.reconcile(facts(spark, root), build_panel(spark, root))
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every pipeline input table (Parquet footers answer most of it)."""
     counts = [

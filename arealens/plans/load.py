@@ -18,7 +18,7 @@ from arealens.operators import load as L
 from arealens.plans.collect import _clean_sql
 from arealens.schema import FACT_SCHEMA, METRICS, WHOLE_METRICS
 from arealens.session import fresh_dir
-from arealens.sources.csvpanel import read_csv, write_csv
+from arealens.sources.csvpanel import read_csv, read_panel_files, write_csv
 from arealens.sources.store import TableStore
 from arealens.sources.tables import facts, read_table
 from arealens.sources.warehouse import FACT_CLUSTERING, open_warehouse
@@ -100,6 +100,15 @@ def load_star_schema(spark: SparkSession, root: str, warehouse: str | None = Non
     return loaded
 
 
+def load_panel_csv(spark: SparkSession, files: str | list[str], root: str, warehouse: str | None = None) -> DataFrame:
+    """Append every line of the collector's CSV files as a fact, or nothing if a year is no integer.
+
+    New ids follow the largest existing one by file name, then line. Returns the appended rows.
+    """
+    lines = read_panel_files(spark, files).withColumnsRenamed({"file": "batch_id", "place": "line_no"})
+    return load_lines(open_warehouse(spark, root, warehouse), lines)
+
+
 def load_facts_skip_existing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Idempotent fact load: append only the first line of each area-year not yet loaded."""
     store = open_warehouse(spark, root, warehouse)
@@ -138,6 +147,15 @@ def panel_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None)
     return read_csv(spark, out, FACT_SCHEMA)
 
 
+def repair_area_codes(spark: SparkSession, root: str, width: int = 11, warehouse: str | None = None) -> DataFrame:
+    """Give area codes their lost leading zeros back; replaces the fact table as a whole."""
+    store = open_warehouse(spark, root, warehouse)
+    stored = store.read("socio_facts")
+    log.info("repairing the area codes of %d fact rows", stored.where(FO.is_shortened("area_code", width)).count())
+    store.replace("socio_facts", FO.repaired_codes(stored, width))
+    return store.read("socio_facts")
+
+
 def dedupe_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Remove repeated loads of an area-year, keeping the first; replaces the fact table."""
     store = open_warehouse(spark, root, warehouse)
@@ -198,6 +216,12 @@ FROM n
 
 FACT_TABLE_SQL = "SELECT * FROM socio_facts"
 
+REPAIR_AREA_CODES_SQL = """
+SELECT * REPLACE (CASE WHEN regexp_full_match(area_code, '[0-9]+') AND LENGTH(area_code) < 11
+                       THEN LPAD(area_code, 11, '0') ELSE area_code END AS area_code)
+FROM socio_facts
+"""
+
 DEDUPE_FACTS_SQL = """
 SELECT * FROM socio_facts
 WHERE area_code IS NULL

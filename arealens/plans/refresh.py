@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arealens.functions import numeric as N
+from arealens.operators import collect as C
+from arealens.operators import facts as FO
+from arealens.operators import load as L
 from arealens.operators.positions import with_positions
-from arealens.plans.collect import collect_panel
-from arealens.plans.load import _merge_area, _merge_year, load_lines, refresh_snapshot
+from arealens.plans.collect import catalog, collect_panel
+from arealens.plans.load import _max_fact_id, _merge_area, _merge_year, load_lines, refresh_snapshot
 from arealens.schema import PANEL_LINE_SCHEMA, PANEL_SCHEMA
-from arealens.sources.csvpanel import read_csv
+from arealens.sources.csvpanel import read_csv, write_csv
+from arealens.sources.fetch import land_responses
+from arealens.sources.store import TableStore
 from arealens.sources.tables import read_table
 from arealens.sources.warehouse import open_warehouse
 
@@ -35,6 +42,30 @@ def staged_lines(spark: SparkSession, panel_csv: str, batch_id: int) -> DataFram
     )
 
 
+def fresh_staging(store: TableStore) -> str:
+    """A new folder of the warehouse for one run's panel."""
+    return f"{store.location}/staging/panel-{uuid.uuid4().hex[:12]}"
+
+
+def refresh_reports(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Land the answers in the warehouse, collect, load, and report from the loaded tables.
+
+    Returns every fact row, old and new, with place names, survey label, rent
+    burden and hardship.
+    """
+    store = open_warehouse(spark, root, warehouse)
+    land_responses(read_table(spark, root, "survey_responses"), store)
+    path = fresh_staging(store)
+    rows = write_csv(C.collect_panel(store.read("survey_responses"), catalog(spark, root)), path)
+    new = L.fact_rows_from_panel(read_csv(spark, path, PANEL_SCHEMA), _max_fact_id(store))
+    store.append("socio_facts", new)
+    log.info("refresh: loaded %d panel rows", rows)
+    _merge_area(store, spark, root)
+    _merge_year(store, spark, root)
+    places = FO.star_join(store.read("socio_facts"), store.read("area_dim"), store.read("year_dim"))
+    return places.withColumns({"rent_burden_pct": N.rent_burden(), "hardship_index": N.hardship_five()})
+
+
 def end_to_end_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Collect the responses into a staging CSV, load it as a new batch, refresh the extract.
 
@@ -42,7 +73,7 @@ def end_to_end_refresh(spark: SparkSession, root: str, warehouse: str | None = N
     largest staged batch id; dimensions are merged from their feeds first.
     """
     store = open_warehouse(spark, root, warehouse)
-    panel_path = f"{store.location}/staging/panel"
+    panel_path = fresh_staging(store)
     collect_panel(spark, root, out=panel_path)
     last = read_table(spark, root, "panel_batches").agg(F.max("batch_id")).first()[0]
     batch = int(last or 0) + 1
