@@ -36,6 +36,8 @@ SHARE, CONSISTENCY = 0.75, 1.487
 MIN_GROUP = 200
 #: Concentration steps from each start.
 STEPS = 4
+#: Parts that the rows of each group are dealt into, so that no task gets a whole group.
+PARTS = 64
 #: Least standard deviation taken for each statistic, so that statistics which
 #: are zero for nearly every document don't turn small traces into outliers.
 LEAST_SCATTER = (0.05, 0.08, 0.16, 0.16)
@@ -149,9 +151,11 @@ def scatter_estimates(vectors: DataFrame) -> DataFrame:
     starts = robust.withColumn("start", F.lit(0)).unionByName(classical.withColumn("start", F.lit(1)))
     found = staged(_estimates(starts), "quality-estimates")
     totals = [c for c in classical.columns if c != "grp"]
+    dealt = vectors.withColumn("part", F.monotonically_increasing_id() % PARTS)
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
     for _ in range(STEPS):
         near = F.floor(F.log2(_distance() + 1e-3) * 16)
-        bins = vectors.join(found, "grp").withColumn("bin", near).groupBy("grp", "start", "bin").agg(*_sums())
+        bins = dealt.join(found.withColumn("part", every_part), ["grp", "part"]).withColumn("bin", near).groupBy("grp", "start", "bin").agg(*_sums())
         order = Window.partitionBy("grp", "start").orderBy("bin")
         closest = (bins.withColumn("before", F.sum("n").over(order) - F.col("n"))
                    .withColumn("total", F.sum("n").over(Window.partitionBy("grp", "start")))
