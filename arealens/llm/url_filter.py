@@ -95,7 +95,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     bad, good = rows.agg(F.coalesce(F.sum("is_bad"), F.lit(0)), F.coalesce(F.sum("is_good"), F.lit(0))).first()
     hosts = rows.groupBy(F.col("host").alias("h")).agg(F.sum("is_bad").alias("bad"), F.sum("is_good").alias("good"))
     hosts = staged(hosts.select("h", _smoothed(F.lit((bad + 1) / (bad + good + 2))).alias("share")), "url-hosts")
-    rows = rows.join(hosts, rows["host"] == hosts["h"]).drop("h").withColumn("template", F.lit(""))
+    # written out, so that the first level groups rows as stored, not a whole host per task
+    rows = staged(rows.join(hosts, rows["host"] == hosts["h"]).drop("h").withColumn("template", F.lit("")), "url-level")
     for depth in range(DEPTH + 1):
         rows = staged(_level(rows, depth), "url-level")
     verdict = F.coalesce("said", F.when(F.col("share") >= PURITY, F.lit("block")).otherwise(F.lit("allow")))
