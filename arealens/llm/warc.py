@@ -82,10 +82,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE) -> DataFrame
     """Write ``page_id, url, html`` to archives in ``folder``; returns the manifest ``name, n_records``."""
     ship_package(pages.sparkSession)
     pages = pages.select(pages["page_id"].cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    sums = staged(pages.select("page_id", F.sha2("html", 256).alias("sum"), F.octet_length("html").alias("size")), "archive-digests")
+    sums = staged(pages.select("page_id", F.sha2("html", 256).alias("sum"), F.octet_length("html").alias("size")).distinct(), "archive-digests")
     largest = sums.where(F.col("size") >= MIN_REVISIT).groupBy("sum").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = staged(sums.join(staged(largest, "archive-copies"), "sum").where("page_id <> refers_to OR (page_id IS NULL AND refers_to IS NOT NULL)")
-                      .select(F.col("page_id").alias("id"), F.col("sum").alias("copy"), "refers_to").distinct(), "archive-revisits")
+                      .select(F.col("page_id").alias("id"), F.col("sum").alias("copy"), "refers_to"), "archive-revisits")
     rows = pages.join(revisits, pages["page_id"].eqNullSafe(revisits["id"]) & (F.sha2("html", 256) == revisits["copy"]), "left")
     order = [F.col("page_id").asc_nulls_first(), F.col("url").asc_nulls_first()]
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
