@@ -12,10 +12,10 @@ bins of distance, each bin with the sums that a mean and a covariance need, so
 the closest share is a run of bins and no group is ever gathered or sorted.
 
 Results for odd input: a NULL or empty text has no words and fails the plain
-limits; NULL language or source is a value like any other; groups too small
-for an estimate are pooled by language, and what is still too small is measured
-against all documents; with fewer than MIN_GROUP documents in all, every one
-that passes the plain limits is kept; repeated rows get equal verdicts.
+limits; NULL language or source is a value like any other; groups where too few
+documents pass the plain limits for an estimate are pooled by language, and what
+is still too small is measured against all documents; if fewer than MIN_GROUP
+pass in all, every one of them is kept; repeated rows get equal verdicts.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MIN_WORDS, MAX_REPEATED = 10, 20
 #: Share of a group that the estimate rests on, and what makes its scatter
 #: consistent for normal data of four dimensions at that share.
 SHARE, CONSISTENCY = 0.75, 1.487
-#: Fewest documents of a group with estimates of its own.
+#: Fewest documents within the plain limits of a group with estimates of its own.
 MIN_GROUP = 200
 #: Concentration steps from each start.
 STEPS = 4
@@ -92,10 +92,13 @@ def _vector() -> list[Column]:
 
 
 def _with_group(stats: DataFrame) -> DataFrame:
-    """Each row's group: its language and source, or the pool it falls into."""
+    """Each row's group: its language and source, or the pool it falls into.
+
+    Only rows within the plain limits count, as estimates rest on them alone.
+    """
     own = F.xxhash64(F.coalesce("lang", F.lit("\x00")), F.coalesce("source", F.lit("\x00")))
     small = F.when(F.col("n") < MIN_GROUP, F.col("n"))
-    groups = (stats.groupBy("lang", "source").agg(F.count("*").alias("n"), F.min(own).cast("string").alias("own"))
+    groups = (stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"), F.min(own).cast("string").alias("own"))
               .withColumn("pool", F.sum(small).over(Window.partitionBy("lang")))
               .select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"),
                       F.when(F.col("n") >= MIN_GROUP, F.col("own"))

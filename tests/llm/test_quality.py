@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from arealens.llm.quality import STATISTICS, judged
-from tests.llm.rows import ODD_TEXTS, documents, sentence
+from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -36,5 +36,19 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert kept == set(range(700))
 
 
+def test_outliers_go_where_few_rows_pass_the_plain_limits(spark):
+    draw = random.Random(3)
+    rows = []
+    # a source, and two sources of a language, of 210 rows each time with 190 that pass the limits
+    for lang, source, clean, junk, short in [("en", "a", 400, 0, 0), ("en", "b", 180, 10, 20), ("fr", "c", 90, 5, 10), ("fr", "d", 90, 5, 10)]:
+        texts = [("clean", sentence(draw, draw.randint(30, 300))) for _ in range(clean)]
+        texts += [("junk", " ".join(w + "%%%" for w in sentence(draw, 80).split())) for _ in range(junk)]
+        texts += [("short", "too short")] * short
+        rows += [(len(rows) + i, text, lang, source, kind) for i, (kind, text) in enumerate(texts)]
+    found = judged(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len(rows)
+    assert [r.doc_id for r in found if r.kept != (r._row == "clean")] == []
+
+
 def test_empty_table(spark):
     assert judged(documents(spark, [])).count() == 0
