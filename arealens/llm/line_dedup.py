@@ -75,7 +75,7 @@ def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``key, runs``: for each document with later copies of line runs, their first and last line."""
-    lines = staged(_lines(docs), "lines")
+    lines = staged(_lines(docs).distinct(), "lines")  # repeated rows are one document
     ranks = _suffix_ranks(lines, MIN_WORDS)
     windows = lines.select("doc", "key", F.explode(F.array(
         F.struct(F.col("pos").alias("start"), F.col("ahead").alias("size")),
@@ -90,7 +90,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     first = windows.groupBy("size", "a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = windows.join(staged(first, "lines-first"), ["size", "a", "b"]).where(
         (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.start") + F.col("size")))
-    places = lines.select("key", "pos", "at").distinct()
+    places = lines.select("key", "pos", "at")
     order = Window.partitionBy("key").orderBy("start")
     joined = later.select("key", "start", (F.col("start") + F.col("size") - 1).alias("end")).withColumn(
         "before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -47,5 +47,13 @@ def test_texts_equal_a_plain_search_for_runs(spark):
         assert row._row == "kept" and (row.n_removed > 0) == (row.text != texts[row.doc_id])
 
 
+def test_repeated_rows_are_one_document(spark):
+    draw = random.Random(10)
+    text, other = ("\n".join(sentence(draw, 5) for _ in range(40)) for _ in range(2))
+    rows = [(1, text), (1, text), (1, text), (2, f"{text}\n{other}"), (2, f"{text}\n{other}")]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, text, 0)] * 3 + [(2, other, 40)] * 2
+
+
 def test_empty_table(spark):
     assert without_repeats(documents(spark, [])).count() == 0
