@@ -9,7 +9,7 @@ smoothed towards that of its parent, and pages of a template that is nearly
 pure are blocked.
 
 A level of the tree is a few groupings over all pages, so a host may be of any
-size.
+size. The tree is as deep as examples of both kinds are left to tell apart.
 
 Results for odd input: a NULL url, or one without ``://``, has an empty host and
 path and is judged as a host of its own; repeated rows get equal verdicts.
@@ -24,7 +24,7 @@ from arealens.llm.common import pack, read, staged, unpack
 
 #: Rules of host and path: what to do with URLs of the host and its subdomains below the path.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Segments of a path that get a level of their own; what follows is one wildcard.
+#: Segments of a path that always get a level of their own; what follows is one wildcard where no split is left.
 DEPTH = 5
 #: Least share of a branch's pages, and least pages, of a segment that isn't variable.
 MIN_SHARE, MIN_PAGES = 0.02, 10
@@ -60,8 +60,7 @@ def _smoothed(parent: Column) -> Column:
 def _level(rows: DataFrame, depth: int) -> DataFrame:
     """Rows one segment further down the tree, with the share of blocked examples there."""
     counts = [F.count("*").alias("n"), F.sum("is_bad").alias("bad"), F.sum("is_good").alias("good")]
-    segment = F.get("segments", F.lit(depth)) if depth < DEPTH else F.when(F.size("segments") > DEPTH, F.lit("*"))
-    rows = rows.withColumn("segment", segment)
+    rows = rows.withColumn("segment", F.get("segments", F.lit(depth)))
     below = rows.where("segment IS NOT NULL")
     children = staged(below.groupBy("host", "template", "segment").agg(*counts, F.min("share").alias("parent")), "url-segments")
     whole = children.groupBy("host", "template").agg(*[F.sum(c).alias("all_" + c) for c in ("n", "bad", "good")])
@@ -84,6 +83,16 @@ def _level(rows: DataFrame, depth: int) -> DataFrame:
         "template": F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name))}).drop("own", "other", "segment")
 
 
+def _folded(rows: DataFrame, depth: int) -> DataFrame:
+    """Rows with all segments from ``depth`` on as one wildcard, in branches that no further level can split."""
+    counts = rows.groupBy(F.col("host").alias("h"), F.col("template").alias("t")).agg(
+        F.count("*").alias("n"), F.sum("is_bad").alias("bad"), F.sum("is_good").alias("good"))
+    mixed = staged(counts.where((F.col("n") > MIN_PAGES) & (F.col("bad") > 0) & (F.col("good") > 0)).select("h", "t"), "url-mixed")
+    rows = rows.join(mixed, (rows["host"] == mixed["h"]) & (rows["template"] == mixed["t"]), "left")
+    folded = F.concat(F.slice("segments", 1, depth), F.array(F.lit("*")))
+    return rows.withColumn("segments", F.when(F.col("h").isNull(), folded).otherwise(F.col("segments"))).drop("h", "t")
+
+
 def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """The pages with ``host, path, rule, template``, the template's blocked ``share``, and the ``verdict``."""
     rows = pack(pages, host=host_of(pages["url"]), path=path_of(pages["url"]))
@@ -97,8 +106,15 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     hosts = staged(hosts.select("h", _smoothed(F.lit((bad + 1) / (bad + good + 2))).alias("share")), "url-hosts")
     # written out, so that the first level groups rows as stored, not a whole host per task
     rows = staged(rows.join(hosts, rows["host"] == hosts["h"]).drop("h").withColumn("template", F.lit("")), "url-level")
-    for depth in range(DEPTH + 1):
+    for depth in range(DEPTH):
         rows = staged(_level(rows, depth), "url-level")
+    done, depth = [], DEPTH
+    while not rows.where(F.size("segments") > depth).isEmpty():
+        done.append(rows.where(F.size("segments") <= depth))
+        rows = staged(_level(_folded(rows.where(F.size("segments") > depth), depth), depth), "url-level")
+        depth += 1
+    for ended in done:
+        rows = rows.unionByName(ended)
     verdict = F.coalesce("said", F.when(F.col("share") >= PURITY, F.lit("block")).otherwise(F.lit("allow")))
     return unpack(rows.withColumn("verdict", verdict), "host", "path", "rule", "template", "share", "verdict")
 

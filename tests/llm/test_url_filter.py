@@ -30,5 +30,16 @@ def test_templates_carry_labels_to_pages_without_a_rule(spark):
     assert {r.template for r in free if "/spam/" in r.path} == {"/spam/*/*"}
 
 
+def test_templates_differ_at_any_depth(spark):
+    draw = random.Random(12)
+    top = "a/b/c/d/e/f"
+    urls = [f"http://site.com/{top}/{part}/{draw.randrange(10, 99999)}/x/y" for part in ["spam", "news"] * 300] + ["http://site.com/a"]
+    rows = judged(spark, urls, {f"com/{top}/spam/1": "block", f"com/{top}/spam/2": "block", f"com/{top}/news/1": "allow", f"com/{top}/news/2": "allow"})
+    free = [r for r in rows if r.rule is None]
+    assert len(rows) == len(urls) and len(free) > 300
+    assert all(r.verdict == ("block" if "/spam/" in r.path else "allow") for r in free)
+    assert {r.template for r in rows} == {"/*/*/*/*/*/*/spam/*", "/*/*/*/*/*/*/news/*", "/*"}
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
