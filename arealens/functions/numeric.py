@@ -84,6 +84,13 @@ def hardship_four_exact(prefix: str = "") -> Column:
     return mean_exact1(*[prefix + c for c in HARDSHIP_FOUR])
 
 
+def hardship_four_sum() -> Column:
+    """Sum of the rows' four-term hardship: exact, plus the plain results of rows too large to hold tenths."""
+    total = F.sum(hardship_four_exact()).cast("double")
+    large = F.sum(F.when(hardship_four_exact().isNull(), hardship_four()))
+    return F.coalesce(total + large, total, large)
+
+
 def rent_burden_exact(rent="median_gross_rent", income="median_income") -> Column:
     """Rent burden as a one-place decimal, for exact sums of rounded rows."""
     ratio = F.try_divide((col(rent) * F.lit(1200)).cast("decimal(18,0)"), col(income).cast("decimal(18,0)"))

@@ -30,7 +30,7 @@ def area_comparison(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Summed income, poverty, unemployment and four-term hardship per area, lowest income first."""
     per_area = _year(facts, year).groupBy("area_code").agg(
         *[F.sum(c).alias(c) for c in ("median_income", "poverty_rate", "unemployment_rate")],
-        F.sum(N.hardship_four_exact()).cast("double").alias("hardship_index"),
+        N.hardship_four_sum().alias("hardship_index"),
     )
     return sort_by(per_area, "median_income", descending=False)
 
@@ -58,7 +58,7 @@ def demographics(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def _hardship_by_area(facts: DataFrame, year: int) -> DataFrame:
     return _year(facts, year).groupBy("area_code").agg(
-        F.sum(N.hardship_four_exact()).cast("double").alias("hardship_index")
+        N.hardship_four_sum().alias("hardship_index")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
 from arealens.functions.responses import cells, outcome
+from arealens.operators import views
 from arealens.plans import facts, load, reports
 from arealens.sources.csvpanel import read_csv, write_csv
 from arealens.sources.fetch import fetch_responses
@@ -26,6 +27,15 @@ def test_rounding_rests_on_the_exact_value_at_any_size(spark):
     assert [tuple(r) for r in got] == [(0.0, 0.2), (2.5e11, 1e12), (1e15, 0.0), (20.3, 0.0), (None, None)]
 
 
+def test_area_sums_hold_rates_of_any_size(spark):
+    rates = [("a", 4e15), ("a", 40.0), ("b", 4e15), ("c", 40.0), ("d", None)]  # made up for the test
+    rows = spark.createDataFrame(rates, "area_code string, poverty_rate double").select(
+        "*", F.lit(2022).alias("year_id"), F.lit(1).alias("median_income"), *[F.lit(0.0).alias(c) for c in N.HARDSHIP_FOUR[1:]])
+    for view in (views.area_comparison, views.hardship, views.hardship_map):
+        found = {r.area_code: r.hardship_index for r in view(rows, 2022).collect()}
+        assert found == {"a": 1e15 + 10, "b": 1e15, "c": 10.0, "d": None}
+
+
 def test_csv_keeps_outer_spaces(spark):
     out = fresh_dir(spark, "csv")
     rows = spark.createDataFrame([(" 00501 ",), ("\ta",)], "area_code string")
