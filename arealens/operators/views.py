@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
-from arealens.operators.values import manual_position, scaled_to_range, sort_by, sum_measures
+from arealens.operators.values import filter_measures, manual_position, scaled_to_range, sort_by, sum_measures
 from arealens.schema import DEFAULT_YEAR
 
 
@@ -107,11 +107,11 @@ def rent_burden(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 HEATMAP_MEASURES = ["hs_grad_rate", "no_vehicle_pct", "poverty_rate", "unemployment_rate", "uninsured_rate"]
 
 
-def heatmap(facts: DataFrame, year: int = DEFAULT_YEAR, order=()) -> DataFrame:
-    """Five summed indicators per area on one shared scale, in a manual area order."""
+def heatmap(facts: DataFrame, year: int = DEFAULT_YEAR, order=(), measures=tuple(HEATMAP_MEASURES)) -> DataFrame:
+    """Summed indicators per area on one shared scale, in a manual area order; only the listed ones count."""
     sums = sum_measures(_year(facts, year), ["area_code"], HEATMAP_MEASURES)
     rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in HEATMAP_MEASURES])
-    long = sums.select("area_code", F.inline(rows))
+    long = filter_measures(sums.select("area_code", F.inline(rows)), measures)
     return (
         scaled_to_range(long, "value")
         .withColumn("position", manual_position(F.col("area_code"), list(order)))

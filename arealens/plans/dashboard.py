@@ -50,9 +50,9 @@ def view_rent_burden(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -
     return V.rent_burden(facts(spark, root), year)
 
 
-def view_heatmap(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, order=()) -> DataFrame:
-    """Five indicators per area on one shared scale, in a manual area order."""
-    return V.heatmap(facts(spark, root), year, order)
+def view_heatmap(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, order=(), measures=tuple(V.HEATMAP_MEASURES)) -> DataFrame:
+    """Up to five indicators per area on one shared scale, in a manual area order."""
+    return V.heatmap(facts(spark, root), year, order, measures)
 
 
 _H4 = "ROUND((" + " + ".join(D.ex(c) for c in

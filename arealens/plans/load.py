@@ -60,8 +60,7 @@ def merge_year_dim(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def _max_fact_id(store: TableStore) -> int:
-    value = store.read("socio_facts").agg(F.max("fact_id")).first()[0]
-    return int(value or 0)
+    return store.greatest("socio_facts", "fact_id") or 0
 
 
 def load_lines(store: TableStore, lines: DataFrame, contiguous_batch: bool = False) -> DataFrame:

@@ -160,6 +160,21 @@ class TableStore:
         df = self.spark.read.schema(schema).parquet(*version["paths"])
         return df.select(*schema.fieldNames())
 
+    def footer_maximum(self, name: str, column: str) -> DataFrame:
+        """The largest value of a column, answered from the statistics in the files' footers.
+
+        The query belongs to a session of its own, whose settings let Spark push
+        the maximum into the scan; no column is read, however large the table is.
+        """
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session.read.schema(self.schema(name)).parquet(*self.current(name)["paths"]).agg(F.max(column))
+
+    def greatest(self, name: str, column: str) -> int | None:
+        """The largest value of a column; None for a table without rows."""
+        return self.footer_maximum(name, column).first()[0] if self.current(name)["paths"] else None
+
     def meta(self, name: str) -> dict:
         version = self.current(name)
         return {} if version is None else dict(version.get("meta", {}))

@@ -28,17 +28,11 @@ TRACED_FACT_SCHEMA = T.StructType(
 )
 
 
-def next_fact_id(store: TableStore) -> int:
-    """The largest fact id so far (a scan of one Parquet column)."""
-    value = store.read("socio_facts").agg(F.max("fact_id")).first()[0]
-    return int(value or 0)
-
-
 def append_lines(store: TableStore, lines: DataFrame, txn: str) -> None:
     """Append one micro-batch of staged lines as facts, exactly once per tag."""
     if store.has_transaction("socio_facts", txn):
         return
-    start = next_fact_id(store)
+    start = store.greatest("socio_facts", "fact_id") or 0
     rows = L.fact_rows_from_lines(lines)
     numbered = with_positions(rows, LINEAGE, name="fact_id", start=start)
     store.append("socio_facts", numbered, txn=txn, extra=LINEAGE)

@@ -45,3 +45,10 @@ def test_filter_measures_keeps_listed(spark, root):
     kept = filter_measures(long, ["poverty_rate", "snap_rate"])
     assert {r[0] for r in kept.select("measure").distinct().collect()} == {"poverty_rate", "snap_rate"}
     assert kept.count() == 2 * facts(spark, root).count()
+
+
+def test_heatmap_of_chosen_measures(spark, root):
+    kept = P.view_heatmap(spark, root, measures=["poverty_rate", "uninsured_rate"]).collect()
+    assert {r["measure"] for r in kept} == {"poverty_rate", "uninsured_rate"}
+    scaled = [r["scaled"] for r in kept if r["scaled"] is not None]
+    assert min(scaled) == 0.0 and max(scaled) == 1.0

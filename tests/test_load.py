@@ -34,6 +34,19 @@ def test_load_star_schema(spark, root, duck, warehouse):
     assert_matches_sql(store.read("area_dim"), duck, P.MERGE_AREA_DIM_SQL)
 
 
+def test_largest_id_comes_from_file_footers(spark, root, duck, warehouse):
+    store = open_warehouse(spark, root, warehouse)
+    assert store.greatest("socio_facts", "fact_id") == duck.sql("SELECT MAX(fact_id) FROM socio_facts").fetchall()[0][0]
+    plan = store.footer_maximum("socio_facts", "fact_id")._jdf.queryExecution().toString()
+    assert "PushedAggregation: [MAX(fact_id)]" in plan
+    loaded = P.load_star_schema(spark, root, warehouse)
+    assert store.greatest("socio_facts", "fact_id") == max(r.fact_id for r in loaded.collect())
+    store.create("empty", store.schema("socio_facts"))
+    assert store.greatest("empty", "fact_id") is None
+    store.append("empty", loaded.limit(0))
+    assert store.greatest("empty", "fact_id") is None
+
+
 def test_skip_existing_is_idempotent(spark, root, duck, warehouse):
     loaded = P.load_facts_skip_existing(spark, root, warehouse)
     assert_matches_sql(loaded, duck, P.LOAD_FACTS_SKIP_EXISTING_SQL)
