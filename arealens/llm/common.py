@@ -27,8 +27,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
 ROW = "_row"
-#: Keys that may be broadcast because each holds more than one in so many rows.
-HOT_KEYS = 1000
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,19 +80,6 @@ def bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def join_by_counted_key(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
-    """``rows`` joined with the one row that ``table`` has for each key, also where a few keys hold most rows.
-
-    ``count`` tells how many of ``rows`` have the key. Keys with more than one
-    in HOT_KEYS of all rows are fewer than HOT_KEYS, so they can be broadcast;
-    the rows of the others are shuffled.
-    """
-    most = (table.agg(F.sum(count)).first()[0] or 0) / HOT_KEYS
-    hot, cold = (table.where(c).drop(count) for c in (F.col(count) > most, F.col(count) <= most))
-    hot = F.broadcast(hot)
-    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(cold, key))
-
-
 def row_key(df: DataFrame, *columns: str) -> Column:
     """A 64-bit key of a row by content: the same on every run and for repeated rows."""
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\x00null")) for c in columns])

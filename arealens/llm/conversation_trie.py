@@ -32,8 +32,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.llm.common import join_by_counted_key, ship_package, staged, text_of
+from arealens.llm.common import ship_package, staged, text_of
 from arealens.llm.mixing import text_size
+from arealens.operators.joins import join_by_counted_key
 
 #: Prefixes that a task gathers in one trie; ids that differ in these low bits only are joined to one text.
 BATCH, ID_BITS = 200_000, 16
