@@ -9,19 +9,26 @@ of survey years (an area's own years) use ``Window`` directly.
 
 from __future__ import annotations
 
+import sys
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.functions import numeric as N
+from arealens.operators.peers import peer_areas as nearest_peers
 from arealens.operators.positions import competition_rank_desc, exact_median
 from arealens.operators.values import area_year_values, pivot_periods, to_long
 from arealens.schema import DEFAULT_YEAR, METRICS, WIDE_YEARS
 from arealens.session import shared_dir
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need not have this package
+
 #: What living conditions are compared by.
 CONDITIONS = ["hs_grad_rate", "no_vehicle_pct", "poverty_rate", "unemployment_rate", "uninsured_rate"]
 
@@ -258,6 +265,71 @@ def metric_continuity(facts: DataFrame) -> DataFrame:
         "metric", "year_id", "prev_year_id", F.coalesce("areas", F.lit(0)).cast("bigint").alias("areas"), "correlation", "mean_change")
 
 
+def scaled_conditions(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Areas with all living conditions of a year; ``x_<metric>`` has mean 0 and standard deviation 1 over them."""
+    areas = area_year_values(facts.where(F.col("year_id") == year), CONDITIONS).dropna(subset=CONDITIONS)
+    size = areas.agg(*[f(m).alias(f"{name}_{m}") for m in CONDITIONS for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    return areas.withColumns({f"x_{m}": (F.col(m) - F.lit(size[f"mean_{m}"])) / F.lit(size[f"sd_{m}"]) if size[f"sd_{m}"] else F.lit(0.0) for m in CONDITIONS})
+
+
+def peer_areas(facts: DataFrame, year: int = DEFAULT_YEAR, k: int = 5) -> DataFrame:
+    """The k areas most similar to each area in living conditions, wherever they are."""
+    return nearest_peers(scaled_conditions(facts, year), [f"x_{m}" for m in CONDITIONS], k)
+
+
+def place_quartiles(facts: DataFrame, area_dim: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Quartiles of every metric over all areas, per state, per county and per city, for every year.
+
+    One pass feeds mergeable quantile summaries at all four levels, so each
+    task sends a summary per place, not its rows; ranks are off by at most
+    one in ``accuracy``.
+    """
+    places = ["state", "county", "city"]
+    levels = [places[:i] for i in range(4)]
+    values = _values_with_place(facts, area_dim, places)
+    found = values.groupingSets([["year_id", *level] for level in levels], "year_id", *places).agg(
+        F.grouping_id().alias("level"), *[F.struct(F.count(m).alias("areas"), F.percentile_approx(m, [0.25, 0.5, 0.75], accuracy).alias("q")).alias(m) for m in METRICS])
+    named = {(1 << 3 - i) - 1: name for i, name in enumerate(["all", *places])}
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in named.items() for x in pair]), F.col("level").cast("int"))
+    long = found.select(level.alias("level"), *places, "year_id", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("found")) for m in METRICS])))
+    return long.where("found.areas > 0 AND (level <> 'city' OR city IS NOT NULL)").select(
+        "level", *places, "year_id", "metric", "found.areas", *[F.col("found.q")[i].alias(f"q{p}") for i, p in enumerate((25, 50, 75))])
+
+
+def index_coverage(facts: DataFrame) -> DataFrame:
+    """For every year and set of metrics, how many areas have them all and how many have none.
+
+    An area and year is a bit mask of the metrics it has. Areas are counted per
+    mask; sums over all masks that contain a set, or miss it, are then built up
+    bit by bit, once per year.
+    """
+    size = 1 << len(METRICS)
+    has = [F.max(F.when(F.col(m).isNotNull(), 1 << i).otherwise(0)) for i, m in enumerate(METRICS)]
+    masks = facts.groupBy("area_code", "year_id").agg(sum(has[1:], has[0]).alias("mask"))
+    counted = masks.groupBy("year_id", "mask").agg(F.count("area_code").alias("n"))
+    # At most one element for each of the 2,048 masks.
+    years = counted.groupBy("year_id").agg(F.map_from_entries(F.collect_list(F.struct("mask", "n"))).alias("n"))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda mask: F.coalesce(F.element_at("n", mask), F.lit(0)))
+    return years.select("year_id", counts.alias("n")).mapInArrow(_coverage, "year_id int, metrics string, areas long, complete long, absent long")
+
+
+def _coverage(batches):
+    names = METRICS
+    for batch in batches:
+        for year, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            within = np.array(counts).reshape([2] * len(names))  # areas by mask; the last metric is the first axis
+            above, below = within.copy(), within.copy()
+            for axis in range(len(names)):
+                low, high = [(slice(None),) * axis + (i,) for i in (0, 1)]
+                above[low] += above[high]
+                below[high] += below[low]
+            complete, absent = above.ravel(), below.ravel()[::-1]
+            sets = range(1, len(complete))
+            texts = [",".join(m for i, m in enumerate(names) if mask >> i & 1) for mask in sets]
+            yield pa.RecordBatch.from_arrays([pa.array([year] * len(texts), pa.int32()), pa.array(texts), pa.array([sum(counts)] * len(texts), pa.int64()),
+                                              pa.array(complete[1:]), pa.array(absent[1:])], ["year_id", "metrics", "areas", "complete", "absent"])
+
+
 def area_cohorts(facts: DataFrame, year: int = DEFAULT_YEAR, cohorts: int = 2, starts: int = 5) -> DataFrame:
     """Areas of one year sorted into cohorts of similar living conditions by k-means.
 
@@ -266,11 +338,9 @@ def area_cohorts(facts: DataFrame, year: int = DEFAULT_YEAR, cohorts: int = 2, s
     Cohorts are numbered by mean poverty rate, lowest first.
     """
     shared_dir(facts.sparkSession)
-    areas = area_year_values(facts.where(F.col("year_id") == year), CONDITIONS).dropna(subset=CONDITIONS)
-    size = areas.agg(F.count("*").alias("n"), *[f(m).alias(f"{name}_{m}") for m in CONDITIONS for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
-    scaled = [((F.col(m) - F.lit(size[f"mean_{m}"])) / F.lit(size[f"sd_{m}"]) if size[f"sd_{m}"] else F.lit(0.0)).alias(f"x_{m}") for m in CONDITIONS]
-    points = areas.select("area_code", "poverty_rate", *scaled).withColumn("point", array_to_vector(F.array(*[f"x_{m}" for m in CONDITIONS]))).checkpoint()
-    if cohorts > 1 and size["n"]:
+    areas = scaled_conditions(facts, year)
+    points = areas.select("area_code", "poverty_rate", *[f"x_{m}" for m in CONDITIONS]).withColumn("point", array_to_vector(F.array(*[f"x_{m}" for m in CONDITIONS]))).checkpoint()
+    if cohorts > 1 and not points.isEmpty():
         models = [KMeans(k=cohorts, featuresCol="point", predictionCol="group", maxIter=100, tol=1e-7, seed=s).fit(points) for s in range(starts)]
         grouped = min(models, key=lambda m: m.summary.trainingCost).transform(points)
     else:
