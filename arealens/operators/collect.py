@@ -49,6 +49,7 @@ class Catalog:
     """Which variable code gives which metric, with per-year overrides."""
 
     def __init__(self, entries: list[CatalogEntry]):
+        self.entries = entries
         self.defaults: dict[str, CatalogEntry] = {}
         self.overrides: dict[tuple[str, int], CatalogEntry] = {}
         for e in entries:
@@ -146,7 +147,7 @@ def outcome_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def _choice(extra: list[Column] | None = None) -> Column:
+def latest_choice(extra: list[Column] | None = None) -> Column:
     """Sort key of a response: ok first, then the latest fetch, then the larger id."""
     return F.struct(
         (F.col("outcome") == F.lit("ok")).alias("is_ok"),
@@ -160,7 +161,7 @@ def _choice(extra: list[Column] | None = None) -> Column:
 def latest_responses(responses: DataFrame) -> DataFrame:
     """The response that counts per area, year and endpoint, and how many there were."""
     chosen = classify(responses).groupBy("area_code", "year", "endpoint").agg(
-        F.max(_choice()).alias("_c"), F.count_distinct("response_id").alias("responses")
+        F.max(latest_choice()).alias("_c"), F.count_distinct("response_id").alias("responses")
     )
     return chosen.select(
         "area_code", "year", "endpoint",
@@ -227,7 +228,7 @@ def choose_per_area_year(mapped: DataFrame) -> DataFrame:
     """
     payload = [F.col(m).alias(m) for m in METRICS]
     pick = {
-        e: F.max(F.when(F.col("endpoint") == F.lit(e), _choice(payload))).alias(e)
+        e: F.max(F.when(F.col("endpoint") == F.lit(e), latest_choice(payload))).alias(e)
         for e in ENDPOINTS
     }
     return mapped.groupBy("area_code", "year").agg(*pick.values())

@@ -299,6 +299,17 @@ def is_shortened(code: str, width: int) -> Column:
     return F.col(code).rlike(r"\A[0-9]+\z") & (F.length(code) < width)
 
 
+def corrected(facts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Fact rows with the collected panel's values, where it has any, and ``changes``: each metric's old and new value."""
+    collected = panel.select("area_code", F.col("year").alias("year_id"), F.struct(*[
+        (N.truncate_whole(F.col(m)) if m in WHOLE_METRICS else F.col(m)).alias(m) for m in METRICS]).alias("panel"))
+    rows = facts.join(collected, ["area_code", "year_id"], "left")
+    new = {m: F.coalesce(F.col(f"panel.{m}"), F.col(m)) for m in METRICS}
+    changes = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("old_value"), new[m].cast("double").alias("new_value")) for m in METRICS])
+    return rows.select("fact_id", "area_code", "year_id", *[v.alias(m) for m, v in new.items()],
+                       F.filter(changes, lambda c: ~c["old_value"].eqNullSafe(c["new_value"])).alias("changes"))
+
+
 def reconcile(facts: DataFrame, panel: DataFrame) -> DataFrame:
     """Every stored fact value that differs from the collected panel's, and how."""
     collected = panel.select("area_code", F.col("year").alias("year_id"), F.struct(*[

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from arealens.operators import collect as C
+from arealens.operators import history as H
 from arealens.schema import METRICS, PANEL_SCHEMA, PROFILE_METRICS, SUBJECT_METRICS
 from arealens.session import fresh_dir
 from arealens.sources.csvpanel import read_csv, write_csv
@@ -92,6 +93,16 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return C.run_summary(responses(spark, root))
 
 
+def service_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When the survey service was down: unbroken series of failed requests over all runs."""
+    return H.service_outages(responses(spark, root))
+
+
+def renumbered_variables(spark: SparkSession, root: str, min_areas: int = 10) -> DataFrame:
+    """For each variable code and year, the code that carried the same measure in the survey year before."""
+    return H.renumbered_variables(responses(spark, root), catalog(spark, root), min_areas)
+
+
 def distinct_areas_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct areas with an ok response per year and endpoint."""
     return C.distinct_areas(responses(spark, root))
@@ -117,6 +128,14 @@ def collect_panel(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 # -- reference SQL -------------------------------------------------------------
 
+SERVICE_OUTAGES_SQL = """
+WITH a AS (SELECT DISTINCT response_id, run_id, fetched_at, COALESCE(status = 429 OR status >= 500, TRUE) AS failed FROM survey_responses),
+b AS (SELECT *, COUNT(*) FILTER (NOT failed) OVER w AS worked, LEAD(fetched_at) OVER w AS following FROM a WINDOW w AS (ORDER BY fetched_at, response_id))
+SELECT ARG_MIN(response_id, (fetched_at, response_id)) AS first_response_id, MIN(fetched_at) AS started_at, MAX(fetched_at) AS ended_at,
+       LAST(following ORDER BY fetched_at, response_id) AS recovered_at, COUNT(*) AS failures, COUNT(DISTINCT run_id) AS runs
+FROM b WHERE failed GROUP BY worked
+"""
+
 REQUEST_GRID_SQL = """
 SELECT a.area_code, y.year_id AS year
 FROM (SELECT DISTINCT area_code FROM area_dim) a,

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from arealens.operators import facts as FO
 from arealens.operators import load as L
-from arealens.plans.collect import _clean_sql
+from arealens.operators.history import place_names_over_time
+from arealens.plans.collect import _clean_sql, build_panel
 from arealens.schema import FACT_SCHEMA, METRICS, WHOLE_METRICS
-from arealens.session import fresh_dir
+from arealens.session import fresh_dir, shared_dir
 from arealens.sources.csvpanel import read_csv, read_panel_files, write_csv
 from arealens.sources.store import TableStore
 from arealens.sources.tables import facts, read_table
@@ -155,6 +156,32 @@ def repair_area_codes(spark: SparkSession, root: str, width: int = 11, warehouse
     return store.read("socio_facts")
 
 
+def correct_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Replace fact values by what the survey answers give; returns the table with the number of changes per row.
+
+    Every change is recorded in the table ``fact_corrections``. The record is
+    written first, once for each version of the facts, so a run that stops
+    between the two steps can be repeated.
+    """
+    store = open_warehouse(spark, root, warehouse)
+    shared_dir(spark)
+    rows = FO.corrected(store.read("socio_facts"), build_panel(spark, root)).checkpoint()
+    changes = rows.select("fact_id", F.inline("changes"))
+    store.create("fact_corrections", changes.schema)
+    written = store.append("fact_corrections", changes, txn=f"facts-{store.current('socio_facts')['number']}")
+    store.replace("socio_facts", rows.drop("changes"))
+    log.info("corrected %d fact values", written.rows)
+    return rows.select(*FACT_SCHEMA.fieldNames(), F.size("changes").alias("corrected"))
+
+
+def area_dim_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Which place names each area had, from when to when; written as the table ``area_history`` beside the dimension."""
+    store = open_warehouse(spark, root, warehouse)
+    found = place_names_over_time(store.read("area_dim"), read_table(spark, root, "area_feed"))
+    store.replace("area_history", found, schema=found.schema)
+    return store.read("area_history")
+
+
 def dedupe_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Remove repeated loads of an area-year, keeping the first; replaces the fact table."""
     store = open_warehouse(spark, root, warehouse)
@@ -213,6 +240,19 @@ SELECT (SELECT COALESCE(MAX(fact_id), 0) FROM socio_facts)
 FROM n
 """
 
+AREA_DIM_HISTORY_SQL = """
+WITH l AS (
+  SELECT area_code, city, county, state, NULL::TIMESTAMP AS listed_at FROM area_dim
+  UNION ALL
+  SELECT area_code, city, county, state, listed_at FROM area_feed
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY area_code, listed_at ORDER BY feed_seq) = 1),
+s AS (SELECT *, ROW(LOWER(TRIM(city)), LOWER(TRIM(county)), LOWER(TRIM(state))) AS names FROM l),
+c AS (SELECT * FROM s WINDOW w AS (PARTITION BY area_code ORDER BY listed_at NULLS FIRST)
+      QUALIFY ROW_NUMBER() OVER w = 1 OR names IS DISTINCT FROM LAG(names) OVER w)
+SELECT area_code, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, city, county, state, listed_at AS valid_from, LEAD(listed_at) OVER w AS valid_to
+FROM c WINDOW w AS (PARTITION BY area_code ORDER BY listed_at NULLS FIRST)
+"""
+
 FACT_TABLE_SQL = "SELECT * FROM socio_facts"
 
 REPAIR_AREA_CODES_SQL = """

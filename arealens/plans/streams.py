@@ -17,9 +17,10 @@ from arealens.plans.collect import catalog
 from arealens.schema import PANEL_SCHEMA
 from arealens.session import fresh_dir
 from arealens.sources.csvpanel import read_csv, write_csv
-from arealens.sources.tables import table_path
+from arealens.sources.tables import read_table, table_path
 from arealens.sources.warehouse import open_warehouse
 from arealens.streaming.common import Progress
+from arealens.streaming.counties import SUMMARY, stream_counties
 from arealens.streaming.facts import stream_facts
 from arealens.streaming.monitor import COUNTS_TABLE, stream_outcomes
 from arealens.streaming.panel import PANEL_TABLE, stream_panel
@@ -51,6 +52,13 @@ def stream_panel_upsert(spark: SparkSession, root: str, location: str | None = N
     return store.read(PANEL_TABLE)
 
 
+def stream_county_summary(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """County figures for every year and metric, kept current while survey answers arrive."""
+    store = stream_counties(spark, landing_glob(root, "survey_responses"), catalog(spark, root), read_table(spark, root, "area_dim"), location,
+                            spread=_cores(spark))
+    return store.read(SUMMARY)
+
+
 def stream_load_facts(spark: SparkSession, root: str, warehouse: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Streaming fact load: staged files appended once each to the fact table."""
