@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,6 +12,7 @@ import pandas as pd
 #: An odd multiplier for polynomial hashes modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+LONG = 64
 
 
 @lru_cache(2)
@@ -27,11 +29,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of an integer array; equal spans have equal hashes."""
+    """A 64-bit hash of each span of an integer array; equal spans have equal hashes.
+
+    Polynomials modulo 2**64 are equal for some patterns of 1,024 numbers and
+    more, whatever the base. Spans of more than LONG numbers, which are few,
+    are therefore hashed one by one.
+    """
     size = 1 << max(20, int(len(codes)).bit_length())
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes + np.uint64(1)) * _powers(BASE, size)[: len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
+    found = mixed((sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG).tolist():
+        found[i] = int.from_bytes(hashlib.blake2b(codes[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return found
 
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
