@@ -6,8 +6,11 @@ source, language and tokenizer, so a batch adds a small table of differences
 and no earlier batch is ever read to apply it. Totals are the sum of all
 committed batches.
 
-A batch is committed by creating a marker named after it, which can happen only
-once. Applying a batch again, after a failure or by mistake, changes nothing.
+A batch is committed by a marker named after it. The marker is written under
+another name first and then renamed, which fails if the name is taken. So a
+writer that stops at any point leaves a batch that can be applied again, and
+applying a batch twice changes nothing. ``merge`` folds the batches so far into
+one table, so that totals don't read ever more files.
 
 Results for odd input: NULL source, language or tokenizer are values like any
 other; NULL counts are 0; an empty batch commits and adds nothing; repeated
@@ -16,12 +19,13 @@ change rows count as often as they occur.
 
 from __future__ import annotations
 
-from urllib.parse import quote, unquote
+import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealens.session import fresh_dir
+from arealens.session import shared_dir
 
 KEYS = ("source", "lang", "tokenizer")
 SIDE = "struct<source: string, lang: string, tokenizer: string, n_tokens: bigint>"
@@ -29,48 +33,88 @@ TOTALS = "source string, lang string, tokenizer string, n_documents long, n_toke
 
 
 class TokenRollup:
-    """The rollup stored in the folder ``location``."""
+    """The rollup stored in the folder ``location``.
+
+    ``data/<part>`` holds tables of differences, ``committed/<batch>`` the name
+    of a batch's part. ``merged/<n>`` names the n-th merged part, and
+    ``folded/<part>`` lists the parts that are in it.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
+        shared_dir(spark)
         self.spark, self.location = spark, location.rstrip("/")
-        jvm = spark.sparkContext._jvm
+        jvm, self.conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
         self.path = jvm.org.apache.hadoop.fs.Path
-        self.store = self.path(self.location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.store = self.path(self.location).getFileSystem(self.conf)
 
-    def _marker(self, batch: str):
-        return self.path(f"{self.location}/committed/{quote(batch, safe='')}")
+    def _publish(self, name: str, part: str) -> bool:
+        """Create the file ``name`` that says ``part``, whole or not at all; False if there is one."""
+        jvm, target = self.spark.sparkContext._jvm, self.path(f"{self.location}/{name}")
+        draft = self.path(f"{self.location}/drafts/{uuid.uuid4().hex}")
+        out = self.store.create(draft, False)
+        out.write(bytearray(part.encode()))
+        out.close()
+        self.store.mkdirs(target.getParent())
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self.conf).rename(self.store.makeQualified(draft), self.store.makeQualified(target), options)
+        except Exception:
+            if self.store.exists(target):  # another writer was first
+                return False
+            raise
+        return True
+
+    def _written(self, totals: DataFrame) -> str:
+        part = uuid.uuid4().hex
+        totals.where("n_documents <> 0 OR n_tokens <> 0").write.parquet(f"{self.location}/data/{part}")
+        return part
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
         """Add a batch of changes ``old, new`` (see SIDE); False if it is committed already."""
-        if self.store.exists(self._marker(batch)):
+        marker = f"committed/{quote(batch, safe='')}"
+        if self.store.exists(self.path(f"{self.location}/{marker}")):
             return False
         sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").cast(SIDE).alias("side")), F.struct(F.lit(-1).alias("sign"), F.col("old").cast(SIDE).alias("side")))
         signed = changes.select(F.explode(sides).alias("x")).where("x.side IS NOT NULL").select("x.sign", "x.side.*")
         totals = signed.groupBy(*KEYS).agg(F.sum(F.col("sign").cast("long")).alias("n_documents"), F.sum(F.col("sign") * F.coalesce("n_tokens", F.lit(0))).alias("n_tokens"))
-        data = fresh_dir(self.spark, "rollup").rpartition("/")[2]
-        totals.where("n_documents <> 0 OR n_tokens <> 0").write.parquet(f"{self.location}/data/{data}")
-        try:
-            marker = self.store.create(self._marker(batch), False)
-        except Exception:
-            if self.store.exists(self._marker(batch)):  # another writer was first
-                return False
-            raise
-        marker.write(bytearray(data.encode()))
-        marker.close()
-        return True
+        return self._publish(marker, self._written(totals))
+
+    def _names(self, folder: str) -> list[str]:
+        path = self.path(f"{self.location}/{folder}")
+        return [f.getPath().getName() for f in self.store.listStatus(path)] if self.store.exists(path) else []
 
-    def batches(self) -> dict[str, str]:
-        """The committed batches and the folder of each."""
-        folder = self.path(f"{self.location}/committed")
-        if not self.store.exists(folder):
-            return {}
-        rows = self.spark.read.text(folder.toString()).select(F.input_file_name(), "value").collect()
-        return {unquote(unquote(name.rpartition("/")[2])): data for name, data in rows}
+    def _committed(self) -> DataFrame | None:
+        """The parts of all batches committed by now."""
+        if not self._names("committed"):
+            return None
+        return self.spark.read.text(f"{self.location}/committed").select(F.col("value").alias("part")).checkpoint()
+
+    def _current(self, committed: DataFrame) -> tuple[int, list[str]]:
+        """How often batches were merged, and the parts that make up the totals: the last merged one, and those that came later."""
+        merges = max(map(int, self._names("merged")), default=0)
+        if merges:
+            merged = self.spark.read.text(f"{self.location}/merged/{merges}").first().value
+            folded = self.spark.read.schema("part string").parquet(f"{self.location}/folded/{merged}")
+            return merges, [merged, *[r.part for r in committed.join(folded, "part", "left_anti").collect()]]
+        return merges, [r.part for r in committed.collect()]
+
+    def _summed(self, parts: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(TOTALS).parquet(*[f"{self.location}/data/{part}" for part in parts])
+        return rows.groupBy(*KEYS).agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
+
+    def merge(self) -> bool:
+        """Fold all committed batches into one part; False if there are none or another writer did so meanwhile."""
+        committed = self._committed()
+        if committed is None:
+            return False
+        merges, parts = self._current(committed)
+        part = self._written(self._summed(parts))
+        committed.write.parquet(f"{self.location}/folded/{part}")
+        return self._publish(f"merged/{merges + 1}", part)
 
     def totals(self) -> DataFrame:
         """Documents and tokens per source, language and tokenizer; groups without documents are left out."""
-        folders = [f"{self.location}/data/{data}" for data in self.batches().values()]
-        if not folders:
+        committed = self._committed()
+        if committed is None:
             return self.spark.createDataFrame([], TOTALS)
-        found = self.spark.read.schema(TOTALS).parquet(*folders).groupBy(*KEYS)
-        return found.agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).where("n_documents <> 0 OR n_tokens <> 0")
+        return self._summed(self._current(committed)[1]).where("n_documents <> 0 OR n_tokens <> 0")
