@@ -83,6 +83,7 @@ def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
 def mixing_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     docs = read(spark, root, "documents")
-    sizes = staged(docs.select("doc_id", "source", text_size(text_of(docs["text"])).alias("size")), "mixing-sizes")
-    return with_copies(sizes, source_targets(cyclic_weights(sizes))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    size = text_size(text_of(docs["text"]))
+    rows = staged(docs.select("doc_id", docs["source"].alias("_source"), size.alias("size"), _coin(docs, SEED).alias("_coin")), "mixing-sizes")
+    targets = source_targets(cyclic_weights(rows.select(F.col("_source").alias("source"), "size")))
+    return _with_rate(rows, targets).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from arealens.llm.mixing import cyclic_weights, mixed, source_targets, text_size, with_copies
+from arealens.llm.mixing import cyclic_weights, mixed, mixing_report, source_targets, text_size, with_copies
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
 
@@ -44,5 +45,16 @@ def test_mix_repeats_documents_near_their_targets(spark):
     assert first == again and mixed(docs).columns == docs.columns
 
 
+def test_report_tells_what_the_mix_takes(spark, tmp_path):
+    """Also for documents without an id, which are told apart by their text."""
+    draw = random.Random(7)
+    docs = documents(spark, [*ODD_TEXTS, *[sentence(draw, draw.randint(1, 30)) for _ in range(500)]])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 5 > 0, F.col("doc_id")))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    words = mixed(docs).select("doc_id", text_size(F.col("text")).alias("taken"))
+    total, said = ({r.doc_id: r.taken for r in rows.groupBy("doc_id").agg(F.sum("taken").alias("taken")).collect()} for rows in (words, mixing_report(spark, str(tmp_path))))
+    assert {k: v for k, v in said.items() if v} == {k: v for k, v in total.items() if v}
+
+
 def test_empty_table(spark):
     assert mixed(documents(spark, [])).count() == 0
