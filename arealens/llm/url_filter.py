@@ -63,7 +63,8 @@ def _level(rows: DataFrame, depth: int) -> DataFrame:
     rows = rows.withColumn("segment", F.get("segments", F.lit(depth)))
     below = rows.where("segment IS NOT NULL")
     children = staged(below.groupBy("host", "template", "segment").agg(*counts, F.min("share").alias("parent")), "url-segments")
-    whole = children.groupBy("host", "template").agg(*[F.sum(c).alias("all_" + c) for c in ("n", "bad", "good")])
+    # written out, so that Spark knows these sums to be small and needn't gather a hot host's segments in one task
+    whole = staged(children.groupBy("host", "template").agg(*[F.sum(c).alias("all_" + c) for c in ("n", "bad", "good")]), "url-templates")
     labelled, rest = F.col("bad") + F.col("good"), F.col("all_bad") + F.col("all_good") - F.col("bad") - F.col("good")
     pooled = F.col("all_bad") / F.greatest(labelled + rest, F.lit(1))
     error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.01)) * (1 / F.greatest(labelled, F.lit(1)) + 1 / F.greatest(rest, F.lit(1))))
@@ -72,7 +73,10 @@ def _level(rows: DataFrame, depth: int) -> DataFrame:
     named = children.join(whole, ["host", "template"]).withColumn("name", F.when(fixed, F.col("segment")).otherwise(F.lit("*")))
     nodes = named.groupBy("host", "template", "name", fixed.alias("fixed")).agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.min("parent").alias("parent"))
-    nodes = staged(nodes.select(F.col("host").alias("h"), F.col("template").alias("t"), "name", "fixed", _smoothed(F.col("parent")).alias("new")), "url-nodes")
+    # a branch that isn't split keeps its share: the same examples count once, however deep the pages lie
+    split = nodes.where("fixed").select("host", "template").distinct().withColumn("split", F.lit(True))
+    new = F.when(F.col("split"), _smoothed(F.col("parent"))).otherwise(F.col("parent")).alias("new")
+    nodes = staged(nodes.join(split, ["host", "template"], "left").select(F.col("host").alias("h"), F.col("template").alias("t"), "name", "fixed", new), "url-nodes")
     own = nodes.where("fixed").select("h", "t", F.col("name").alias("s"), F.col("new").alias("own"))
     other = nodes.where("NOT fixed").select("h", "t", F.col("new").alias("other"))
     rows = rows.join(own, (rows["host"] == own["h"]) & (rows["template"] == own["t"]) & (rows["segment"] == own["s"]), "left").drop("h", "t", "s")

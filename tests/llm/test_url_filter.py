@@ -41,5 +41,14 @@ def test_templates_differ_at_any_depth(spark):
     assert {r.template for r in rows} == {"/*/*/*/*/*/*/spam/*", "/*/*/*/*/*/*/news/*", "/*"}
 
 
+def test_verdicts_do_not_depend_on_depth(spark):
+    """The same two blocked examples say the same of their neighbours, however long the common path."""
+    shares = set()
+    for top in ("a", "a/b/c/d/e/f"):
+        rows = judged(spark, [f"http://site.com/{top}/{i}" for i in range(100)], {f"com/{top}/1": "block", f"com/{top}/22": "block"})
+        shares |= {(r.share, r.verdict) for r in rows if r.rule is None}
+    assert len(shares) == 1
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
