@@ -61,7 +61,8 @@ def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
     levels, size = [ranks.withColumn("level", F.lit(0))], 1
     while 2 * size <= longest and not ranks.isEmpty():
         ahead = ranks.select("key", (F.col("pos") - size).alias("pos"), F.col("rank").alias("next"))
-        order = ranks.join(ahead, ["key", "pos"]).repartitionByRange(parts, "rank", "next").sortWithinPartitions("rank", "next")
+        spread = F.xxhash64("key", "pos")  # lets a passage that very many texts have lie in several parts
+        order = ranks.join(ahead, ["key", "pos"]).repartitionByRange(parts, "rank", "next", spread).sortWithinPartitions("rank", "next")
         order = staged(order.withColumn("place", F.monotonically_increasing_id()), "lines-order")
         shared = order.groupBy("rank", "next").agg(F.min("place").alias("new"), F.count("*").alias("n")).where("n > 1").drop("n")
         ranks = staged(order.join(staged(shared, "lines-intervals"), ["rank", "next"]).select("key", "pos", F.col("new").alias("rank")), "lines-ranks")
