@@ -8,9 +8,9 @@ pairs:
    can't link to any other text. Counting the documents of a fixed part of all
    shingles proves that for most of a corpus, and they are done.
 2. Of the others, equal sets are one set from here on.
-3. Two sets that link share one of the rarest shingles of each. Sets that are
-   joined by such shingles, directly or through others, form a neighbourhood;
-   links never leave it.
+3. Two sets that link share one of the rarest shingles of each, early enough
+   for what follows to make a link. Sets that are joined by such shingles,
+   directly or through others, form a neighbourhood; links never leave it.
 4. Each neighbourhood gets a signature tree: nodes hold the combined bitmaps
    of the shingles below them and the range of set sizes. The tree is
    traversed against itself, and a pair of nodes is dropped when the greatest
@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 from arealens.llm.common import pack, read, row_key, ship_package, staged, text_of, unpack
 from arealens.llm.components import components
 from arealens.llm.spans import in_chunks, mixed, span_hashes, spans
+from arealens.operators.joins import join_by_counted_key
 
 #: Words in a shingle, and the least overlap of linked documents in percent of the union.
 SHINGLE, THRESHOLD = 5, 75
@@ -113,10 +114,16 @@ def _sets(docs: DataFrame, lone: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """``node, component``: sets connected by the shingles that linked sets must share.
-
-    In order of how many sets have a shingle, linked sets share one of the
-    first ``n - ceil(n * THRESHOLD / 100) + 1`` of each.
+    """``node, component``: sets connected by shingles through which they could link.
+
+    Shingles are in order of how many sets have them, so the first that two
+    linked sets share is among the first ``n - ceil(n * THRESHOLD / 100) + 1`` of
+    each, and all that they share come after it. A set whose shingle stands late
+    can therefore link through it with small sets only: with at most ``reach``
+    shingles. The smaller of two linked sets reaches its own size; a shingle
+    without such a set links nothing, and connects only what reaches the
+    smallest of them. So a passage that many otherwise different texts share
+    doesn't make them neighbours.
     """
     def run(batches):
         for batch in batches:
@@ -125,12 +132,17 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(values))], ["set_id", "shingle"])
 
     rows = sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingle long")
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("least")).where("sets > 1")
-    ordered = rows.join(shared, "shingle").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle", "least"))).alias("all"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    ordered = rows.join(shared, "shingle").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("all"))
     sizes = sets.select("set_id", F.col("n_shingles").alias("n"))
-    needed = F.col("n") - F.ceil(F.col("n") * THRESHOLD / 100) + 1 - (F.col("n") - F.size("all"))
-    rare = ordered.join(sizes, "set_id").where(needed > 0).select("set_id", F.explode(F.slice("all", F.lit(1), needed.cast("int"))).alias("s"))
-    return components(rare.select(F.col("set_id").alias("a"), F.col("s.least").alias("b")))
+    lone = F.col("n") - F.size("all")
+    needed = F.col("n") - F.ceil(F.col("n") * THRESHOLD / 100) + 1 - lone
+    rare = ordered.join(sizes, "set_id").where(needed > 0).select("set_id", "n", lone.alias("lone"), F.posexplode(F.slice("all", F.lit(1), needed.cast("int"))).alias("at", "s"))
+    reach = F.floor((F.col("n") - F.col("lone") - F.col("at")) * (100 + THRESHOLD) / THRESHOLD) - F.col("n")
+    rare = staged(rare.select("set_id", "n", F.col("s.shingle").alias("shingle"), reach.alias("reach")).where(F.col("reach") >= F.ceil(F.col("n") * THRESHOLD / 100)), "jaccard-rare")
+    hubs = rare.groupBy("shingle").agg(F.min(F.when(F.col("reach") >= F.col("n"), F.struct("n", "set_id"))).alias("hub"), F.count("*").alias("sets")).where("hub IS NOT NULL AND sets > 1")
+    near = join_by_counted_key(rare, staged(hubs, "jaccard-hubs"), "shingle", "sets").where("reach >= hub.n")
+    return components(near.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")))
 
 
 class Groups:
@@ -266,8 +278,9 @@ def linked(docs: DataFrame) -> DataFrame:
     sets = staged(sets, "jaccard-distinct")
     links = _links(sets.select("set_id", "n_shingles", "shingles"))
     named = sets.select("set_id", "least").join(links, sets["set_id"] == links["node"], "left").select("set_id", "least", F.coalesce("component", "set_id").alias("component"))
-    lowest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = staged(named.join(lowest, "component").select("set_id", "component", "component_id"), "jaccard-names")
+    named = staged(named, "jaccard-named")
+    lowest = staged(named.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("sets")), "jaccard-lowest")
+    named = staged(join_by_counted_key(named, lowest, "component", "sets").select("set_id", "component", "component_id"), "jaccard-names")
     return found.drop("shingles").join(named, "set_id", "left").select("doc_id", "key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

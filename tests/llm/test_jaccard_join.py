@@ -46,6 +46,23 @@ def test_components_equal_comparing_all_pairs(spark, monkeypatch, most):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected(found)
 
 
+def test_work_grows_with_the_texts_not_their_pairs(spark, monkeypatch):
+    """Different texts around a common passage, few of which link."""
+    compared = []
+    whole = jaccard_join._compared
+    monkeypatch.setattr(jaccard_join, "_compared", lambda rows, *keys: compared.append(rows.count()) or whole(rows, *keys))
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 20)
+    draw = random.Random(9)
+    passage, work = sentence(draw, 60), []
+    for n in (200, 400):
+        compared.clear()
+        found = [f"{passage} {sentence(draw, draw.randint(10, 40))}" for _ in range(n)]
+        rows = linked(documents(spark, found)).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected(found)
+        work.append(sum(compared))
+    assert work[0] <= 2 * 200 and work[1] <= 2 * 400
+
+
 def test_tree_keeps_every_linked_pair():
     draw = np.random.default_rng(4)
     base = draw.integers(0, 2**63, 300).astype(np.uint64)
