@@ -63,19 +63,26 @@ class Tokenizer:
         self.ids, self.ends = array("i"), array("q", [0])
 
     def learn(self, words: list[str]) -> None:
-        """Ask the library for new words; plain ones many at a time, as each ends where a token says so."""
-        plain = [w for w in words if w.isascii() and w.isalpha()]
-        other = [w for w in words if not (w.isascii() and w.isalpha())]
+        """Ask the library for new words; those of letters many at a time, as each ends where a token says so."""
+        plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
         for at in range(0, len(plain), 1000):
-            ids = np.array(self.library.encode(" ".join(plain[at : at + 1000]), add_special_tokens=False).ids, np.int32)
-            self.ends.extend((len(self.ids) + 1 + np.flatnonzero(self.ends_word[ids])).tolist())
-            self.ids.frombytes(ids.tobytes())
+            some = plain[at : at + 1000]
+            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, np.int32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                self.ends.extend((len(self.ids) + ends).tolist())
+                self.ids.frombytes(ids.tobytes())
+            else:  # lower case turned a letter into a letter and a mark
+                self.learn_apart(some)
         for at in range(0, len(other), 1000):
-            for found in self.library.encode_batch_fast(other[at : at + 1000], add_special_tokens=False):
-                self.ids.extend(found.ids)
-                self.ends.append(len(self.ids))
+            self.learn_apart(other[at : at + 1000])
         self.words.update(zip(plain + other, range(len(self.words), len(self.words) + len(words))))
 
+    def learn_apart(self, words: list[str]) -> None:
+        for found in self.library.encode_batch_fast(words, add_special_tokens=False):
+            self.ids.extend(found.ids)
+            self.ends.append(len(self.ids))
+
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and each text's count."""
         if len(self.words) > MAX_WORDS:
@@ -88,8 +95,9 @@ class Tokenizer:
         starts = np.flatnonzero((kind != BLANK) & ((before == BLANK) | apart))
         ends = np.flatnonzero((before != BLANK) & ((kind == BLANK) | apart))
         codes = np.where((codes >= 65) & (codes <= 90), codes + np.uint32(32), codes)
+        joined = codes.tobytes().decode("utf-32-le")
         numbers, first = numbered(span_hashes(codes, starts, ends))
-        distinct = [_lowered(joined[a:z]) for a, z in zip(starts[first].tolist(), ends[first].tolist())]
+        distinct = [joined[a:z] for a, z in zip(starts[first].tolist(), ends[first].tolist())]
         self.learn([w for w in distinct if w not in self.words])
         at = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))[numbers]
         bounds = np.array(self.ends)
@@ -104,11 +112,6 @@ class Tokenizer:
 BLANK, LETTER, MARK, JOINING = range(4)
 _KINDS = np.array([BLANK if c == 32 or 9 <= c <= 13 else LETTER if chr(c).isalpha() and c < 128 else MARK if chr(c) in "!\"#$%&()*+,-./:;=?@[]^_`{}~" else JOINING
                    for c in range(129)], np.uint8)
-_ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
-
-
-def _lowered(word: str) -> str:
-    return word.lower() if word.isascii() else word.translate(_ASCII_LOWER)
 
 
 @lru_cache(2)
