@@ -37,6 +37,8 @@ from arealens.session import fresh_dir
 #: Characters tokenized at once, tokens per file, and the words a worker remembers.
 CHUNK, FILE_TOKENS, MAX_WORDS = 1 << 19, 4_000_000, 250_000
 NO_ID = -(1 << 63)
+#: A text that only tokenizers of the expected kind encode word by word.
+PROBE = "One two,  Three's\n\tfour-FIVE (six) 78 n\u00e9e."
 
 
 class Tokenizer:
@@ -44,7 +46,7 @@ class Tokenizer:
 
     For tokenizers that lower case, drop white space and never join a letter
     with a mark other than the apostrophe, so that a text's ids are those of
-    its words, one after the other.
+    its words, one after the other. A file of another kind is refused.
     """
 
     def __init__(self, path: str):
@@ -57,6 +59,9 @@ class Tokenizer:
         self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
         self.ends_word[ends] = True
         self.restart()
+        if self.encode([PROBE], 0)[0][:-1].tolist() != self.library.encode(PROBE, add_special_tokens=False).ids:
+            raise ValueError(f"{path} doesn't tokenize word by word")
+        self.restart()
 
     def restart(self) -> None:
         self.words: dict[str, int] = {}

@@ -52,3 +52,8 @@ def test_files_return_the_library_s_ids_in_order(spark, monkeypatch):
 def test_empty_table(spark):
     out = fresh_dir(spark, "test-files")
     assert read_files(write_files(encoded(documents(spark, []), path(), 1), out), out).count() == 0
+
+
+def test_another_kind_of_tokenizer_is_refused():
+    with pytest.raises(ValueError, match="word by word"):
+        token_files.Tokenizer(path().replace("word_bpe_49k", "byte_bpe_50k"))
