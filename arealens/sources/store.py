@@ -18,9 +18,8 @@ either the old or the new table, never a half-written one.
   are sorted by them within each task, so Parquet row-group statistics let
   later scans skip whole row groups for filters on those columns.
 
-A commit writes a small JSON file under a temporary name and renames it to
-the next version number; two writers racing for the same number cannot both
-win the rename. Data folders of versions that never committed are left
+A commit publishes a small JSON file named after the next version number; of
+two writers racing for the same number one is refused (see ``publish``). Data folders of versions that never committed are left
 unreferenced and are never read.
 """
 
@@ -34,6 +33,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arealens.sources.publish import publish
+
 
 @dataclass(frozen=True)
 class Written:
@@ -60,7 +61,6 @@ def _with_tag(version: dict | None, txn: str | None) -> list[str]:
     return [t for t in tags if not (stream and batch.isdigit() and t.rpartition("#")[0] == stream)] + [txn]
 
 
-
 class TableStore:
     """Versioned Parquet tables under one folder (local, HDFS or object store)."""
 
@@ -124,17 +124,7 @@ class TableStore:
 
     def _commit(self, name: str, version: dict, expected: int | None) -> int:
         number = 0 if expected is None else expected + 1
-        vdir = self._versions_dir(name)
-        self._fs.mkdirs(self._Path(vdir))
-        tmp = self._Path(f"{vdir}/.tmp-{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(json.dumps(version, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        target = self._Path(f"{vdir}/{number:012d}.json")
-        if self._fs.exists(target) or not self._fs.rename(tmp, target):
-            self._fs.delete(tmp, False)
+        if not publish(self.spark, f"{self._versions_dir(name)}/{number:012d}.json", json.dumps(version, sort_keys=True)):
             raise RuntimeError(f"table {name!r} changed during the commit; retry the job")
         return number
 

@@ -1,7 +1,10 @@
 """The versioned table store: atomic replacement, conflicting commits, idempotent tags."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from arealens.sources.publish import publish
 from arealens.sources.store import TableStore
 
 
@@ -34,3 +37,12 @@ def test_transaction_tags_make_appends_idempotent(spark, tmp_path):
     assert store.append("t", df, txn="batch-7").rows == 0
     assert store.read("t").count() == 2
     assert store.has_transaction("t", "batch-7")
+
+
+def test_of_many_writers_one_publishes(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for name in range(20):
+            path = f"{tmp_path}/versions/{name}"
+            won = list(pool.map(lambda writer: publish(spark, path, f"writer {writer}"), range(8)))
+            assert won.count(True) == 1 and open(path).read() == f"writer {won.index(True)}"
+    assert len(list((tmp_path / "versions").iterdir())) == 20
