@@ -2,11 +2,11 @@
 
 Pages that a rule decides are the labelled examples. For every host a tree is
 grown segment by segment. A segment that few pages of its branch share is
-variable and becomes the wildcard ``*``. So does a segment whose share of
-blocked examples does not differ from that of its siblings, which merges
-statistically similar branches. Each template's share of blocked examples is
-smoothed towards that of its parent, and pages of a template that is nearly
-pure are blocked.
+variable and becomes the wildcard ``*``; one that all pages share stays as it
+is. Branches whose shares of blocked examples differ by no more than chance are
+merged (``/junk|spam/*``), those without examples into the wildcard. Each
+template's share of blocked examples is smoothed towards that of its parent,
+and pages of a template that is nearly pure are blocked.
 
 A level of the tree is a few groupings over all pages, so a host may be of any
 size. The tree is as deep as examples of both kinds are left to tell apart.
@@ -32,6 +32,7 @@ MIN_SHARE, MIN_PAGES = 0.02, 10
 DIFFERENCE = 3.0
 #: Examples that the parent's share counts as, and the least blocked share of a rejected template.
 PRIOR, PURITY = 5.0, 0.9
+BRANCHES = "array<struct<names: array<string>, bad: bigint, good: bigint>>"
 
 
 def host_of(url: Column) -> Column:
@@ -57,34 +58,62 @@ def _smoothed(parent: Column) -> Column:
     return (F.col("bad") + PRIOR * parent) / (F.col("bad") + F.col("good") + PRIOR)
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether the shares of blocked examples of two branches may be the same but for chance."""
+    n, m = a["bad"] + a["good"], b["bad"] + b["good"]
+    pooled = (a["bad"] + b["bad"]) / (n + m)
+    error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.01)) * (1 / n + 1 / m))
+    return F.abs(a["bad"] / n - b["bad"] / m) <= DIFFERENCE * error
+
+
+def _merged(branches: Column) -> Column:
+    """Branches in order of their blocked shares, with those that are alike as one."""
+    def add(found: Column, x: Column) -> Column:
+        last = F.get(found, F.size(found) - 1)
+        both = F.struct(F.concat(last["names"], x["names"]).alias("names"), (last["bad"] + x["bad"]).alias("bad"), (last["good"] + x["good"]).alias("good"))
+        return F.when(_alike(last, x), F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(both))).otherwise(F.concat(found, F.array(x)))
+
+    return F.aggregate(branches, F.array().cast(BRANCHES), add)
+
+
+def _branches(below: DataFrame) -> DataFrame:
+    """``h, t, names, share``: the branches that each template of a host splits into, by the next segment.
+
+    At most 1 / MIN_SHARE segments are common enough for a branch of their own,
+    so a template's branches are a short list, however many pages it has.
+    """
+    segments = staged(below.groupBy("host", "template", "segment").agg(
+        F.count("*").alias("n"), F.sum("is_bad").alias("bad"), F.sum("is_good").alias("good"), F.min("share").alias("parent")), "url-segments")
+    # written out, so that Spark knows these sums to be small and needn't gather a hot host's segments in one task
+    whole = staged(segments.groupBy("host", "template").agg(F.sum("n").alias("all_n")), "url-templates")
+    common = (F.col("n") >= MIN_PAGES) & (F.col("n") >= MIN_SHARE * F.col("all_n")) & ~F.col("segment").rlike(r"[*|]")
+    only, labelled = F.col("n") == F.col("all_n"), F.col("bad") + F.col("good")
+    named = segments.join(whole, ["host", "template"]).select("host", "template", "bad", "good", "parent", (common & only).alias("only"),
+                                                              F.when(common & (only | (labelled > 0)), F.col("segment")).otherwise(F.lit("*")).alias("name"))
+    named = named.groupBy("host", "template", "name").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.min("parent").alias("parent"), F.max("only").alias("only"))
+    branch = F.struct((F.col("bad") / F.greatest(labelled, F.lit(1))).alias("rate"), F.array("name").alias("names"), "bad", "good")
+    found = named.groupBy(F.col("host").alias("h"), F.col("template").alias("t")).agg(
+        F.min("parent").alias("parent"), F.max(F.when(F.col("only"), F.col("name"))).alias("only"),
+        F.sort_array(F.collect_list(F.when(labelled > 0, branch))).alias("branches"))
+    found = found.withColumn("branches", _merged(F.transform("branches", lambda x: F.struct(x["names"].alias("names"), x["bad"].alias("bad"), x["good"].alias("good")))))
+    # a template that isn't split keeps its share: the same examples count once, however deep the pages lie
+    split = found.where("size(branches) > 1").select("h", "t", "parent", F.inline("branches")).select("h", "t", "names", _smoothed(F.col("parent")).alias("share"))
+    return split.unionByName(found.where("only IS NOT NULL").select("h", "t", F.array("only").alias("names"), F.col("parent").alias("share")))
+
+
 def _level(rows: DataFrame, depth: int) -> DataFrame:
     """Rows one segment further down the tree, with the share of blocked examples there."""
-    counts = [F.count("*").alias("n"), F.sum("is_bad").alias("bad"), F.sum("is_good").alias("good")]
     rows = rows.withColumn("segment", F.get("segments", F.lit(depth)))
-    below = rows.where("segment IS NOT NULL")
-    children = staged(below.groupBy("host", "template", "segment").agg(*counts, F.min("share").alias("parent")), "url-segments")
-    # written out, so that Spark knows these sums to be small and needn't gather a hot host's segments in one task
-    whole = staged(children.groupBy("host", "template").agg(*[F.sum(c).alias("all_" + c) for c in ("n", "bad", "good")]), "url-templates")
-    labelled, rest = F.col("bad") + F.col("good"), F.col("all_bad") + F.col("all_good") - F.col("bad") - F.col("good")
-    pooled = F.col("all_bad") / F.greatest(labelled + rest, F.lit(1))
-    error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.01)) * (1 / F.greatest(labelled, F.lit(1)) + 1 / F.greatest(rest, F.lit(1))))
-    apart = F.abs(F.col("bad") / F.greatest(labelled, F.lit(1)) - (F.col("all_bad") - F.col("bad")) / F.greatest(rest, F.lit(1))) > DIFFERENCE * error
-    fixed = (F.col("n") >= MIN_PAGES) & (F.col("n") >= MIN_SHARE * F.col("all_n")) & (labelled > 0) & (rest > 0) & apart
-    named = children.join(whole, ["host", "template"]).withColumn("name", F.when(fixed, F.col("segment")).otherwise(F.lit("*")))
-    nodes = named.groupBy("host", "template", "name", fixed.alias("fixed")).agg(
-        F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.min("parent").alias("parent"))
-    # a branch that isn't split keeps its share: the same examples count once, however deep the pages lie
-    split = nodes.where("fixed").select("host", "template").distinct().withColumn("split", F.lit(True))
-    new = F.when(F.col("split"), _smoothed(F.col("parent"))).otherwise(F.col("parent")).alias("new")
-    nodes = staged(nodes.join(split, ["host", "template"], "left").select(F.col("host").alias("h"), F.col("template").alias("t"), "name", "fixed", new), "url-nodes")
-    own = nodes.where("fixed").select("h", "t", F.col("name").alias("s"), F.col("new").alias("own"))
-    other = nodes.where("NOT fixed").select("h", "t", F.col("new").alias("other"))
+    found = staged(_branches(rows.where("segment IS NOT NULL")), "url-branches")
+    rest = F.array_contains("names", "*")  # the branch of all segments without one of their own
+    own = found.where(~rest).select("h", "t", F.array_join(F.sort_array("names"), "|").alias("name"), F.col("share").alias("own"), F.explode("names").alias("s"))
+    other = found.where(rest).select("h", "t", F.col("share").alias("other"))
     rows = rows.join(own, (rows["host"] == own["h"]) & (rows["template"] == own["t"]) & (rows["segment"] == own["s"]), "left").drop("h", "t", "s")
     rows = rows.join(other, (rows["host"] == other["h"]) & (rows["template"] == other["t"]), "left").drop("h", "t")
-    name = F.when(F.col("own").isNotNull(), F.col("segment")).otherwise(F.lit("*"))
+    further = F.col("segment").isNotNull()
     return rows.withColumns({
-        "share": F.when(F.col("segment").isNull(), F.col("share")).otherwise(F.coalesce("own", "other")),
-        "template": F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name))}).drop("own", "other", "segment")
+        "share": F.when(further, F.coalesce("own", "other", "share")).otherwise(F.col("share")),
+        "template": F.when(further, F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))).otherwise(F.col("template"))}).drop("own", "other", "name", "segment")
 
 
 def _folded(rows: DataFrame, depth: int) -> DataFrame:

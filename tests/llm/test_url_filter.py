@@ -38,7 +38,7 @@ def test_templates_differ_at_any_depth(spark):
     free = [r for r in rows if r.rule is None]
     assert len(rows) == len(urls) and len(free) > 300
     assert all(r.verdict == ("block" if "/spam/" in r.path else "allow") for r in free)
-    assert {r.template for r in rows} == {"/*/*/*/*/*/*/spam/*", "/*/*/*/*/*/*/news/*", "/*"}
+    assert {r.template for r in rows} == {f"/{top}/spam/*", f"/{top}/news/*", "/a"}
 
 
 def test_verdicts_do_not_depend_on_depth(spark):
@@ -50,5 +50,21 @@ def test_verdicts_do_not_depend_on_depth(spark):
     assert len(shares) == 1
 
 
+def test_branches_merge_with_those_of_the_same_share(spark):
+    """Two sections are all bad, two all good and one half and half, which is also the share of all together."""
+    urls = [f"http://site.com/{part}/{mark}{i}" for part in ("junk", "spam", "half", "blog", "news") for i in range(60) for mark in "xyz"]
+    rules = {"com/junk/x": "block", "com/spam/x": "block", "com/half/x": "block", "com/half/y": "allow", "com/blog/x": "allow", "com/news/x": "allow"}
+    free = [r for r in judged(spark, urls, rules) if r.rule is None]
+    verdicts = {(r.path.split("/")[1], r.template, r.verdict) for r in free}
+    assert verdicts == {("junk", "/junk|spam/*", "block"), ("spam", "/junk|spam/*", "block"), ("half", "/half/*", "allow"),
+                        ("blog", "/blog|news/*", "allow"), ("news", "/blog|news/*", "allow")}
+
+
+def test_segments_that_look_like_templates(spark):
+    urls = [f"http://site.com/{part}/{i}" for part in ("*", "a|b", "a", "b") for i in range(50)]
+    rows = judged(spark, urls, {"com/*/": "block", "com/a|b/": "block", "com/a/": "allow", "com/b/": "allow"})
+    assert {(r.path.split("/")[1], r.template) for r in rows} == {("*", "/*/*"), ("a|b", "/*/*"), ("a", "/a|b/*"), ("b", "/a|b/*")}
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
