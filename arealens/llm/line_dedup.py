@@ -1,6 +1,6 @@
 """Removal of repeated line runs by a suffix array over line ids.
 
-Every line with words has an id, its hash, so a document is a sequence of ids
+Every line with words that occurs twice has an id, so a document is a sequence of ids
 and each line starts a suffix. The suffixes are sorted by prefix doubling: the
 rank of a suffix by its first 2k lines comes from the ranks by k lines of the
 suffix itself and of the one k lines on. A round sorts these pairs over the
@@ -29,14 +29,21 @@ from arealens.llm.common import WORD, bind, pack, read, row_key, staged, text_of
 
 #: Fewest words of a repeated run that is removed.
 MIN_WORDS = 50
+#: What names a document: two hashes of 64 bits, as one isn't unique among billions of texts.
+KEY = ["key", "twin"]
+
+
+def _twin(docs: DataFrame) -> Column:
+    """A second hash of a document, from its columns in the other order."""
+    return row_key(docs, "text", "doc_id")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc, key, pos, at, line, ahead, behind`` of each line with words.
+    """``doc, key, twin, pos, at, line, check, ahead, behind`` of each line with words.
 
-    ``at`` is its place among all lines; ``ahead`` and ``behind`` are how many
-    lines from here on, and up to here, have MIN_WORDS words; NULL if the text
-    has too few.
+    ``at`` is its place among all lines, ``line`` and ``check`` are two hashes of
+    it; ``ahead`` and ``behind`` are how many lines from here on, and up to here,
+    have MIN_WORDS words; NULL if the text has too few.
     """
     def reach(lines: Column) -> Column:
         least = F.struct(F.lit(MIN_WORDS).alias("left"), F.lit(0).alias("n"))
@@ -45,27 +52,28 @@ def _lines(docs: DataFrame) -> DataFrame:
         return bind(count, lambda c: F.when(c["left"] <= 0, c["n"]))
 
     whole = F.filter(F.transform(F.split(text_of(docs["text"]), "\n"), lambda x, i: F.struct(
-        i.alias("at"), F.xxhash64(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))), lambda x: x["words"] > 0)
+        i.alias("at"), F.xxhash64(x).alias("line"), F.xxhash64(F.lit(1), x).alias("check"), F.regexp_count(x, F.lit(WORD)).alias("words"))), lambda x: x["words"] > 0)
     spans = bind(whole, lambda lines: F.transform(lines, lambda x, i: F.struct(
-        x["at"].alias("at"), x["line"].alias("line"), reach(F.slice(lines, i + 1, F.lit(MIN_WORDS))).alias("ahead"),
+        x["at"].alias("at"), x["line"].alias("line"), x["check"].alias("check"), reach(F.slice(lines, i + 1, F.lit(MIN_WORDS))).alias("ahead"),
         reach(F.reverse(F.slice(lines, F.greatest(i + 2 - MIN_WORDS, F.lit(1)), F.least(i + 1, F.lit(MIN_WORDS))))).alias("behind"))))
-    rows = docs.select(docs["doc_id"].alias("doc"), row_key(docs, "doc_id", "text").alias("key"), F.posexplode(spans).alias("pos", "x"))
-    return rows.select("doc", "key", "pos", "x.*")
+    rows = docs.select(docs["doc_id"].alias("doc"), row_key(docs, "doc_id", "text").alias("key"), _twin(docs).alias("twin"), F.posexplode(spans).alias("pos", "x"))
+    return rows.select("doc", *KEY, "pos", "x.*")
 
 
 def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
-    """``key, pos, level, rank``: ranks by the first 2**level lines, of suffixes that share them with others."""
+    """``key, twin, pos, level, rank``: ranks by the first 2**level lines, of suffixes that share them with others."""
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = staged(lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line"), "lines-repeated")
-    ranks = staged(lines.join(repeated, "line").select("key", "pos", F.col("line").alias("rank")), "lines-ranks")
+    repeated = lines.groupBy("line", "check").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = staged(repeated.select("line", "check", F.monotonically_increasing_id().alias("rank")), "lines-repeated")
+    ranks = staged(lines.join(repeated, ["line", "check"]).select(*KEY, "pos", "rank"), "lines-ranks")
     levels, size = [ranks.withColumn("level", F.lit(0))], 1
     while 2 * size <= longest and not ranks.isEmpty():
-        ahead = ranks.select("key", (F.col("pos") - size).alias("pos"), F.col("rank").alias("next"))
+        ahead = ranks.select(*KEY, (F.col("pos") - size).alias("pos"), F.col("rank").alias("next"))
         spread = F.xxhash64("key", "pos")  # lets a passage that very many texts have lie in several parts
-        order = ranks.join(ahead, ["key", "pos"]).repartitionByRange(parts, "rank", "next", spread).sortWithinPartitions("rank", "next")
+        order = ranks.join(ahead, [*KEY, "pos"]).repartitionByRange(parts, "rank", "next", spread).sortWithinPartitions("rank", "next")
         order = staged(order.withColumn("place", F.monotonically_increasing_id()), "lines-order")
         shared = order.groupBy("rank", "next").agg(F.min("place").alias("new"), F.count("*").alias("n")).where("n > 1").drop("n")
-        ranks = staged(order.join(staged(shared, "lines-intervals"), ["rank", "next"]).select("key", "pos", F.col("new").alias("rank")), "lines-ranks")
+        ranks = staged(order.join(staged(shared, "lines-intervals"), ["rank", "next"]).select(*KEY, "pos", F.col("new").alias("rank")), "lines-ranks")
         levels.append(ranks.withColumn("level", F.lit(len(levels))))
         size *= 2
     out = levels[0]
@@ -75,38 +83,38 @@ def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``key, runs``: for each document with later copies of line runs, their first and last line."""
+    """``key, twin, runs``: for each document with later copies of line runs, their first and last line."""
     lines = staged(_lines(docs).distinct(), "lines")  # repeated rows are one document
     ranks = _suffix_ranks(lines, MIN_WORDS)
-    windows = lines.select("doc", "key", F.explode(F.array(
+    windows = lines.select("doc", *KEY, F.explode(F.array(
         F.struct(F.col("pos").alias("start"), F.col("ahead").alias("size")),
         F.struct((F.col("pos") - F.col("behind") + 1).alias("start"), F.col("behind").alias("size")))).alias("w"))
-    windows = windows.select("doc", "key", "w.*").where("size IS NOT NULL").distinct()
+    windows = windows.select("doc", *KEY, "w.*").where("size IS NOT NULL").distinct()
     level = F.floor(F.log2(F.col("size") + 0.5)).cast("int")
     windows = windows.withColumns({"level": level, "tail": F.col("start") + F.col("size") - F.pow(F.lit(2), level).cast("int")})
-    head = ranks.select("key", "level", F.col("pos").alias("start"), F.col("rank").alias("a"))
-    tail = ranks.select("key", "level", F.col("pos").alias("tail"), F.col("rank").alias("b"))
-    windows = staged(windows.join(head, ["key", "level", "start"]).join(tail, ["key", "level", "tail"]), "lines-windows")
-    place = F.struct("doc", "key", "start")
+    head = ranks.select(*KEY, "level", F.col("pos").alias("start"), F.col("rank").alias("a"))
+    tail = ranks.select(*KEY, "level", F.col("pos").alias("tail"), F.col("rank").alias("b"))
+    windows = staged(windows.join(head, [*KEY, "level", "start"]).join(tail, [*KEY, "level", "tail"]), "lines-windows")
+    place = F.struct("doc", *KEY, "start")
     first = windows.groupBy("size", "a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = windows.join(staged(first, "lines-first"), ["size", "a", "b"]).where(
-        (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.start") + F.col("size")))
-    places = lines.select("key", "pos", "at")
-    order = Window.partitionBy("key").orderBy("start")
-    joined = later.select("key", "start", (F.col("start") + F.col("size") - 1).alias("end")).withColumn(
+        (F.col("key") != F.col("first.key")) | (F.col("twin") != F.col("first.twin")) | (F.col("start") >= F.col("first.start") + F.col("size")))
+    places = lines.select(*KEY, "pos", "at")
+    order = Window.partitionBy(*KEY).orderBy("start")
+    joined = later.select(*KEY, "start", (F.col("start") + F.col("size") - 1).alias("end")).withColumn(
         "before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     joined = joined.withColumn("run", F.sum(F.when(F.col("start") <= F.col("before") + 1, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = joined.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    runs = runs.join(places.select("key", F.col("pos").alias("start"), F.col("at").alias("from")), ["key", "start"])
-    runs = runs.join(places.select("key", F.col("pos").alias("end"), F.col("at").alias("to")), ["key", "end"])
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("runs"))
+    runs = joined.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    runs = runs.join(places.select(*KEY, F.col("pos").alias("start"), F.col("at").alias("from")), [*KEY, "start"])
+    runs = runs.join(places.select(*KEY, F.col("pos").alias("end"), F.col("at").alias("to")), [*KEY, "end"])
+    return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("runs"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents without later copies of line runs, and how many lines each lost (``n_removed``)."""
     runs = staged(repeated_runs(docs), "lines-runs")
-    rows = pack(docs, key=row_key(docs, "doc_id", "text"), text=docs["text"])
-    rows = rows.join(runs.hint("merge"), "key", "left")  # runs grow with the corpus: the same plan at every size
+    rows = pack(docs, key=row_key(docs, "doc_id", "text"), twin=_twin(docs), text=docs["text"])
+    rows = rows.join(runs.hint("merge"), KEY, "left")  # runs grow with the corpus: the same plan at every size
 
     def kept(lines: Column) -> Column:
         start = lambda i: F.coalesce(F.get("runs", i - 1)["to"] + 1, F.lit(0))
