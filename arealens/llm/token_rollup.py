@@ -6,9 +6,8 @@ source, language and tokenizer, so a batch adds a small table of differences
 and no earlier batch is ever read to apply it. Totals are the sum of all
 committed batches.
 
-A batch is committed by a marker named after it. The marker is written under
-another name first and then renamed, which fails if the name is taken. So a
-writer that stops at any point leaves a batch that can be applied again, and
+A batch is committed by a marker named after it, which appears whole and never
+replaces another (see ``publish``). So a writer that stops at any point leaves a batch that can be applied again, and
 applying a batch twice changes nothing. ``merge`` folds the batches so far into
 one table, so that totals don't read ever more files.
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.session import shared_dir
+from arealens.sources.publish import publish
 
 KEYS = ("source", "lang", "tokenizer")
 SIDE = "struct<source: string, lang: string, tokenizer: string, n_tokens: bigint>"
@@ -43,26 +43,12 @@ class TokenRollup:
     def __init__(self, spark: SparkSession, location: str):
         shared_dir(spark)
         self.spark, self.location = spark, location.rstrip("/")
-        jvm, self.conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-        self.path = jvm.org.apache.hadoop.fs.Path
-        self.store = self.path(self.location).getFileSystem(self.conf)
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.store = self.path(self.location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _publish(self, name: str, part: str) -> bool:
-        """Create the file ``name`` that says ``part``, whole or not at all; False if there is one."""
-        jvm, target = self.spark.sparkContext._jvm, self.path(f"{self.location}/{name}")
-        draft = self.path(f"{self.location}/drafts/{uuid.uuid4().hex}")
-        out = self.store.create(draft, False)
-        out.write(bytearray(part.encode()))
-        out.close()
-        self.store.mkdirs(target.getParent())
-        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
-        try:
-            jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self.conf).rename(self.store.makeQualified(draft), self.store.makeQualified(target), options)
-        except Exception:
-            if self.store.exists(target):  # another writer was first
-                return False
-            raise
-        return True
+        """Create the file ``name`` that says ``part``; False if there is one."""
+        return publish(self.spark, f"{self.location}/{name}", part)
 
     def _written(self, totals: DataFrame) -> str:
         part = uuid.uuid4().hex
@@ -71,7 +57,7 @@ class TokenRollup:
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
         """Add a batch of changes ``old, new`` (see SIDE); False if it is committed already."""
-        marker = f"committed/{quote(batch, safe='')}"
+        marker = f"committed/batch-{quote(batch, safe='')}"  # Spark doesn't read names that start with a dot or underscore
         if self.store.exists(self.path(f"{self.location}/{marker}")):
             return False
         sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").cast(SIDE).alias("side")), F.struct(F.lit(-1).alias("sign"), F.col("old").cast(SIDE).alias("side")))
@@ -81,7 +67,8 @@ class TokenRollup:
 
     def _names(self, folder: str) -> list[str]:
         path = self.path(f"{self.location}/{folder}")
-        return [f.getPath().getName() for f in self.store.listStatus(path)] if self.store.exists(path) else []
+        names = [f.getPath().getName() for f in self.store.listStatus(path)] if self.store.exists(path) else []
+        return [name for name in names if not name.startswith(".")]  # drafts of writers that stopped
 
     def _committed(self) -> DataFrame | None:
         """The parts of all batches committed by now."""

@@ -39,14 +39,17 @@ def test_a_stopped_batch_can_be_applied_again(spark, monkeypatch, stop):
     with monkeypatch.context() as patched:
         def stopped(self, *args):
             if stop == "_publish":
-                self.store.create(self.path(f"{self.location}/drafts/left-over"), False).close()
+                for folder in ("committed", "merged"):
+                    self.store.create(self.path(f"{self.location}/{folder}/.draft-left-over"), False).close()
             raise InterruptedError
 
         patched.setattr(TokenRollup, stop, stopped)
         with pytest.raises(InterruptedError):
-            rollup.apply("second", changes)
+            rollup.apply("_second", changes)
     assert [r.n_tokens for r in rollup.totals().collect()] == [5]
-    assert rollup.apply("second", changes) and not rollup.apply("second", changes)
+    assert rollup.apply("_second", changes) and not rollup.apply("_second", changes)
+    assert [r.n_tokens for r in rollup.totals().collect()] == [10]
+    assert rollup.merge() and rollup.merge()
     assert [r.n_tokens for r in rollup.totals().collect()] == [10]
 
 
