@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arealens.llm.common import WORD, bind, pack, read, row_key, staged, text_of, unpack
+from arealens.llm.common import ROW, WORD, bind, pack, read, row_key, staged, text_of, unpack
 
 #: Fewest words of a repeated run that is removed.
 MIN_WORDS = 50
@@ -39,33 +39,51 @@ def _twin(docs: DataFrame) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc, key, twin, pos, at, line, check, ahead, behind`` of each line with words.
+    """``doc, key, twin, pos, line, check, words`` of each line with words.
 
-    ``at`` is its place among all lines, ``line`` and ``check`` are two hashes of
-    it; ``ahead`` and ``behind`` are how many lines from here on, and up to here,
-    have MIN_WORDS words; NULL if the text has too few.
+    ``pos`` is its place among them, ``line`` and ``check`` are two hashes of it.
     """
-    def reach(lines: Column) -> Column:
-        least = F.struct(F.lit(MIN_WORDS).alias("left"), F.lit(0).alias("n"))
-        count = F.aggregate(lines, least, lambda a, x: F.when(a["left"] > 0, F.struct(
-            (a["left"] - x["words"]).alias("left"), (a["n"] + 1).alias("n"))).otherwise(a))
-        return bind(count, lambda c: F.when(c["left"] <= 0, c["n"]))
-
-    whole = F.filter(F.transform(F.split(text_of(docs["text"]), "\n"), lambda x, i: F.struct(
-        i.alias("at"), F.xxhash64(x).alias("line"), F.xxhash64(F.lit(1), x).alias("check"), F.regexp_count(x, F.lit(WORD)).alias("words"))), lambda x: x["words"] > 0)
-    spans = bind(whole, lambda lines: F.transform(lines, lambda x, i: F.struct(
-        x["at"].alias("at"), x["line"].alias("line"), x["check"].alias("check"), reach(F.slice(lines, i + 1, F.lit(MIN_WORDS))).alias("ahead"),
-        reach(F.reverse(F.slice(lines, F.greatest(i + 2 - MIN_WORDS, F.lit(1)), F.least(i + 1, F.lit(MIN_WORDS))))).alias("behind"))))
-    rows = docs.select(docs["doc_id"].alias("doc"), row_key(docs, "doc_id", "text").alias("key"), _twin(docs).alias("twin"), F.posexplode(spans).alias("pos", "x"))
-    return rows.select("doc", *KEY, "pos", "x.*")
-
-
-def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
-    """``key, twin, pos, level, rank``: ranks by the first 2**level lines, of suffixes that share them with others."""
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Keys are made before the texts are taken apart, so once a document and not once a line.
+    whole = docs.select(docs["doc_id"].alias("doc"), row_key(docs, "doc_id", "text").alias("key"), _twin(docs).alias("twin"),
+                        F.filter(F.split(text_of(docs["text"]), "\n"), _has_words).alias("lines"))
+    rows = whole.select("doc", *KEY, F.posexplode("lines").alias("pos", "x"))
+    return rows.select("doc", *KEY, "pos", F.xxhash64("x").alias("line"), F.xxhash64(F.lit(1), "x").alias("check"),
+                       F.regexp_count("x", F.lit(WORD)).alias("words"))
+
+
+def _has_words(line: Column) -> Column:
+    return line.rlike(WORD)
+
+
+def _shared_lines(lines: DataFrame) -> DataFrame:
+    """``doc, key, twin, pos, words, rank`` of the lines that occur twice; equal lines have equal ranks."""
     repeated = lines.groupBy("line", "check").agg(F.count("*").alias("n")).where("n > 1")
     repeated = staged(repeated.select("line", "check", F.monotonically_increasing_id().alias("rank")), "lines-repeated")
-    ranks = staged(lines.join(repeated, ["line", "check"]).select(*KEY, "pos", "rank"), "lines-ranks")
+    shared = lines.join(repeated, ["line", "check"]).select("doc", *KEY, "pos", "words", "rank")
+    return staged(shared.distinct(), "lines-shared")  # repeated rows are one document
+
+
+def _windows(shared: DataFrame) -> DataFrame:
+    """``doc, key, twin, start, size``: the fewest lines from each line on, and up to it, that have MIN_WORDS words.
+
+    A window with a line that occurs nowhere else has no copy and is left out.
+    """
+    document = Window.partitionBy(*KEY)
+    rows = shared.withColumn("upto", F.sum("words").over(document.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("before", F.col("upto") - F.col("words"))
+    for name, order, low, high in (("ahead", "before", 0, MIN_WORDS - 1), ("behind", "upto", 1 - MIN_WORDS, 0)):
+        frame = document.orderBy(order).rangeBetween(low, high)
+        rows = rows.withColumn(name, F.struct(
+            F.min("pos").over(frame).alias("start"), F.count("*").over(frame).cast("int").alias("size"),
+            F.max("pos").over(frame).alias("end"), (F.max("upto").over(frame) - F.min("before").over(frame)).alias("words")))
+    windows = rows.select("doc", *KEY, F.explode(F.array("ahead", "behind")).alias("w")).select("doc", *KEY, "w.*")
+    whole = (F.col("words") >= MIN_WORDS) & (F.col("end") - F.col("start") + 1 == F.col("size"))
+    return windows.where(whole).select("doc", *KEY, "start", "size").distinct()
+
+
+def _suffix_ranks(ranks: DataFrame, longest: int) -> DataFrame:
+    """``key, twin, pos, level, rank``: ranks by the first 2**level lines, of suffixes that share them with others."""
+    parts = int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     levels, size = [ranks.withColumn("level", F.lit(0))], 1
     while 2 * size <= longest and not ranks.isEmpty():
         ahead = ranks.select(*KEY, (F.col("pos") - size).alias("pos"), F.col("rank").alias("next"))
@@ -83,15 +101,14 @@ def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``key, twin, runs``: for each document with later copies of line runs, their first and last line."""
-    lines = staged(_lines(docs).distinct(), "lines")  # repeated rows are one document
-    ranks = _suffix_ranks(lines, MIN_WORDS)
-    windows = lines.select("doc", *KEY, F.explode(F.array(
-        F.struct(F.col("pos").alias("start"), F.col("ahead").alias("size")),
-        F.struct((F.col("pos") - F.col("behind") + 1).alias("start"), F.col("behind").alias("size")))).alias("w"))
-    windows = windows.select("doc", *KEY, "w.*").where("size IS NOT NULL").distinct()
+    """``key, twin, runs``: for each document with later copies of line runs, their first and last line.
+
+    Lines are counted from 0 among those with words.
+    """
+    shared = _shared_lines(staged(_lines(docs), "lines"))
+    ranks = _suffix_ranks(shared.select(*KEY, "pos", "rank"), MIN_WORDS)
     level = F.floor(F.log2(F.col("size") + 0.5)).cast("int")
-    windows = windows.withColumns({"level": level, "tail": F.col("start") + F.col("size") - F.pow(F.lit(2), level).cast("int")})
+    windows = _windows(shared).withColumns({"level": level, "tail": F.col("start") + F.col("size") - F.pow(F.lit(2), level).cast("int")})
     head = ranks.select(*KEY, "level", F.col("pos").alias("start"), F.col("rank").alias("a"))
     tail = ranks.select(*KEY, "level", F.col("pos").alias("tail"), F.col("rank").alias("b"))
     windows = staged(windows.join(head, [*KEY, "level", "start"]).join(tail, [*KEY, "level", "tail"]), "lines-windows")
@@ -99,14 +116,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     first = windows.groupBy("size", "a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = windows.join(staged(first, "lines-first"), ["size", "a", "b"]).where(
         (F.col("key") != F.col("first.key")) | (F.col("twin") != F.col("first.twin")) | (F.col("start") >= F.col("first.start") + F.col("size")))
-    places = lines.select(*KEY, "pos", "at")
     order = Window.partitionBy(*KEY).orderBy("start")
     joined = later.select(*KEY, "start", (F.col("start") + F.col("size") - 1).alias("end")).withColumn(
         "before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     joined = joined.withColumn("run", F.sum(F.when(F.col("start") <= F.col("before") + 1, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = joined.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    runs = runs.join(places.select(*KEY, F.col("pos").alias("start"), F.col("at").alias("from")), [*KEY, "start"])
-    runs = runs.join(places.select(*KEY, F.col("pos").alias("end"), F.col("at").alias("to")), [*KEY, "end"])
+    runs = joined.groupBy(*KEY, "run").agg(F.min("start").alias("from"), F.max("end").alias("to"))
     return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("runs"))
 
 
@@ -116,15 +130,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows = pack(docs, key=row_key(docs, "doc_id", "text"), twin=_twin(docs), text=docs["text"])
     rows = rows.join(runs.hint("merge"), KEY, "left")  # runs grow with the corpus: the same plan at every size
 
-    def kept(lines: Column) -> Column:
-        start = lambda i: F.coalesce(F.get("runs", i - 1)["to"] + 1, F.lit(0))
-        gaps = F.transform(F.sequence(F.lit(0), F.size("runs")), lambda i: F.slice(
-            lines, start(i) + 1, F.coalesce(F.get("runs", i)["from"], F.size(lines)) - start(i)))
-        return F.array_join(F.flatten(gaps), "\n")
-
-    removed = F.aggregate("runs", F.lit(0), lambda a, r: a + r["to"] - r["from"] + 1)
-    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), kept))
-    rows = rows.withColumns({"text": text, "n_removed": F.coalesce(removed, F.lit(0)).cast("long")})
+    def cut(lines: Column, runs: Column) -> Column:
+        start = lambda i: F.coalesce(F.get(runs, i - 1)["to"] + 1, F.lit(0))
+        gaps = F.transform(F.sequence(F.lit(0), F.size(runs)), lambda i: F.slice(
+            lines, start(i) + 1, F.coalesce(F.get(runs, i)["from"], F.size(lines)) - start(i)))
+        removed = F.aggregate(runs, F.lit(0), lambda a, r: a + r["to"] - r["from"] + 1)
+        return F.struct(F.array_join(F.flatten(gaps), "\n").alias("text"), removed.cast("long").alias("n_removed"))
+
+    def cleaned(lines: Column) -> Column:
+        worded = F.filter(F.transform(lines, lambda x, i: F.when(_has_words(x), i)), lambda i: i.isNotNull())
+        runs = bind(worded, lambda at: F.transform("runs", lambda r: F.struct(
+            F.get(at, r["from"]).alias("from"), F.get(at, r["to"]).alias("to"))))
+        return bind(runs, lambda r: cut(lines, r))
+
+    whole = F.struct("text", F.lit(0).cast("long").alias("n_removed"))
+    rows = rows.withColumn("clean", F.when(F.col("runs").isNull(), whole).otherwise(bind(F.split("text", "\n"), cleaned)))
+    rows = rows.select(ROW, "clean.*")
     return unpack(rows, "text", "n_removed")
 
 
