@@ -13,7 +13,7 @@ aggregations over positions, again with no single-task step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.session import broadcast_if_bounded, shared_dir
@@ -35,6 +35,11 @@ def with_positions(df: DataFrame, order: list, name: str = "_pos",
     ``order`` holds column names or sort expressions. Rows that tie on every
     ordering column get distinct but arbitrary positions.
     """
+    return _placed(df, order, name, start).drop(_PART)
+
+
+def _placed(df: DataFrame, order: list, name: str = "_pos", start: Column | int = 0) -> DataFrame:
+    """``with_positions`` with the number of the sorted part that holds each row (``_part``)."""
     shared_dir(df.sparkSession)
     order_exprs = [F.col(o) if isinstance(o, str) else o for o in order]
     numbered = (
@@ -56,7 +61,7 @@ def with_positions(df: DataFrame, order: list, name: str = "_pos",
     return (
         numbered.join(F.broadcast(lookup), _PART, "left")
         .withColumn(name, base + F.coalesce(F.col("_offset"), F.lit(0)) + within + 1)
-        .drop(_PART, _ROW, "_offset")
+        .drop(_ROW, "_offset")
     )
 
 
@@ -71,20 +76,22 @@ def competition_rank_desc(df: DataFrame, groups: list[str], value: str,
 
     Rows with a NULL value are dropped. ``size`` is the number of ranked rows
     in the group. Ties share a rank. A row hash orders ties, so even a value
-    shared by a third of all rows is spread over many partitions; the first
-    position of each value is then found by aggregation across partitions.
+    shared by a third of all rows lies in many sorted parts. Its first position
+    is found from one row per part and handed back to each part separately,
+    so that no task gathers all rows of a value.
     """
     ranked = df.where(F.col(value).isNotNull())
-    pos = with_positions(ranked, [*groups, F.col(value).desc(), _row_hash(ranked)])
+    pos = _placed(ranked, [*groups, F.col(value).desc(), _row_hash(ranked)])
     group_start = broadcast_if_bounded(
         pos.groupBy(*groups).agg(F.min("_pos").alias("_g0"), F.count(F.lit(1)).alias(size)),
         MAX_BROADCAST_GROUPS)
-    value_start = pos.groupBy(*groups, value).agg(F.min("_pos").alias("_v0"))
+    value_start = pos.groupBy(_PART, *groups, value).agg(F.min("_pos").alias("_v0")).withColumn(
+        "_v0", F.min("_v0").over(Window.partitionBy(*groups, value)))
     return (
-        pos.join(value_start, [*groups, value])
+        pos.join(value_start, [_PART, *groups, value])
         .join(group_start, groups)
         .withColumn(rank, (F.col("_v0") - F.col("_g0") + 1).cast("int"))
-        .drop("_pos", "_v0", "_g0")
+        .drop(_PART, "_pos", "_v0", "_g0")
     )
 
 

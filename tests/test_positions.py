@@ -69,6 +69,15 @@ def test_one_value_held_by_most_rows_is_split(spark):
     ranked = competition_rank_desc(df, ["grp"], "v").collect()
     zeros = [r for r in ranked if r["v"] == 0.0]
     assert {r["rank"] for r in zeros} == {1 + sum(1 for _, _, v in rows if v > 0.0)}
+    # No task of the join that hands out the ranks may hold all rows of the value.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = competition_rank_desc(df, ["grp"], "v").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(r["count"] for r in parts) < 0.9 * len(rows)
     median = exact_median(df, ["grp"], "v").first()
     assert median["median_value"] == 0.0 and median["count"] == 4000
     pos = with_positions(df, ["grp", "v", "id"])
