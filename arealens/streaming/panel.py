@@ -27,6 +27,8 @@ PANEL_TABLE = "panel"
 KEYS = ["area_code", "year"]
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
+#: A panel with more rows than this in the average bucket is split into twice as many.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def bucket_of(area: F.Column, buckets: int) -> F.Column:
@@ -55,22 +57,26 @@ def _fill_grid(panel: DataFrame, years: list[int]) -> DataFrame:
 
 
 def upsert_panel(store: TableStore, changed: DataFrame, txn: str,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+                 buckets: int = DEFAULT_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Replace the panel rows of the changed keys and fill the grid, in one commit.
 
     Only the buckets holding changed areas are read and rewritten, unless
-    the batch brings a new survey year. The first commit fixes the number of
-    buckets; later calls use that number whatever they pass.
+    the batch brings a new survey year or the panel has outgrown its buckets.
+    The table keeps their number: ``buckets`` counts for the first commit only,
+    later ones double the number whenever the panel needs it.
     """
     if store.has_transaction(PANEL_TABLE, txn):
         return
     known_years = store.meta(PANEL_TABLE).get("years", [])
-    buckets = store.meta(PANEL_TABLE).get("buckets", buckets)
+    stored = buckets = store.meta(PANEL_TABLE).get("buckets", buckets)
+    rows_stored = store.read(PANEL_TABLE).count()  # read from the files' footers
+    while rows_stored > buckets * rows_per_bucket:
+        buckets *= 2
     batch_years = bounded_values(changed, "year", C.MAX_YEARS)
     if batch_years is None:
         raise ValueError(f"more than {C.MAX_YEARS} distinct survey years")
     years = sorted(set(known_years) | set(batch_years))
-    if set(years) != set(known_years):
+    if set(years) != set(known_years) or buckets != stored:
         touched = list(range(buckets))
     else:
         touched = bounded_values(changed.select(bucket_of(F.col("area_code"), buckets).alias(BUCKET)),
@@ -90,8 +96,8 @@ def start_panel_stream(spark: SparkSession, source: str, catalog: C.Catalog, sto
                        buckets: int = DEFAULT_BUCKETS):
     """Start the streaming upsert of the panel; returns the running query.
 
-    ``buckets`` sets how finely the panel table is split for upserts; size it
-    so a bucket holds on the order of a million panel rows.
+    ``buckets`` sets how finely a new panel table is split for upserts; the
+    number grows with the panel.
     """
     store.create(PANEL_TABLE, PANEL_SCHEMA)
     responses = file_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger, spread)

@@ -129,3 +129,20 @@ def test_a_restart_with_another_bucket_count_repeats_no_key(spark, root, tmp_pat
     upsert_panel(store, choices, "second", buckets=9)
     panel = store.read(PANEL_TABLE)
     assert panel.count() == panel.select("area_code", "year").distinct().count()
+
+
+def test_buckets_grow_with_the_panel(spark, root, tmp_path, batch_panel):
+    from arealens.streaming.panel import panel_choices, upsert_panel
+
+    choices = panel_choices(read_table(spark, root, "survey_responses"), PC.catalog(spark, root))
+    store = TableStore(spark, str(tmp_path / "b"))
+    store.create(PANEL_TABLE, PANEL_SCHEMA)
+    upsert_panel(store, choices, "first", buckets=2)
+    assert store.meta(PANEL_TABLE)["buckets"] == 2
+    one_area = choices.where(choices["area_code"] == choices.first()["area_code"])
+    upsert_panel(store, one_area, "second", rows_per_bucket=len(batch_panel) // 7)
+    assert store.meta(PANEL_TABLE)["buckets"] == 8 and len(store.current(PANEL_TABLE)["paths"]) == 8
+    assert_same_rows(store.read(PANEL_TABLE).collect(), batch_panel)
+    upsert_panel(store, one_area, "third")
+    assert store.meta(PANEL_TABLE)["buckets"] == 8
+    assert_same_rows(store.read(PANEL_TABLE).collect(), batch_panel)
