@@ -8,6 +8,8 @@ import numpy as np
 LONGEST = 16
 #: Ids between two checkpoints; each such block can be decoded alone.
 BLOCK = 512
+#: Ids packed at once, in whole blocks.
+PIECE = 256 * BLOCK
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -54,20 +56,27 @@ def canonical(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bit stream of ids as 64-bit words, and the bit at which each block starts."""
-    size = lengths[ids].astype(np.uint64)
-    ends = np.cumsum(size)
-    at, code = ends - size, codes[ids]
-    word, shift = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
-    words = np.zeros(int(ends[-1] >> np.uint64(6)) + 2 if len(ends) else 2, np.uint64)
-    if len(ids):
+    """The bit stream of ids as 64-bit words, and the bit at which each block starts.
+
+    Works on a piece of the ids at a time, because its arrays take many times
+    the memory of the ids. A piece may start within the last word of the one before.
+    """
+    pieces = [ids[i : i + PIECE] for i in range(0, len(ids), PIECE)]
+    words = np.zeros((sum(int(lengths[piece].sum()) for piece in pieces) >> 6) + 2, np.uint64)
+    checkpoints, end = [np.zeros(0, np.uint64)], np.uint64(0)
+    for piece in pieces:
+        size = lengths[piece].astype(np.uint64)
+        ends = end + np.cumsum(size)
+        at, code, end = ends - size, codes[piece], ends[-1]
+        word, shift = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
         over = (shift + size).astype(np.int64) - 64
         first = np.where(over > 0, code >> np.maximum(over, 0).astype(np.uint64), code << np.maximum(-over, 0).astype(np.uint64))
         starts = np.flatnonzero(np.diff(word, prepend=-1))
-        words[word[starts]] = np.bitwise_or.reduceat(first, starts)
+        words[word[starts]] |= np.bitwise_or.reduceat(first, starts)
         split = np.flatnonzero(over > 0)
         words[word[split] + 1] |= code[split] << (64 - over[split]).astype(np.uint64)
-    return words, at[::BLOCK]
+        checkpoints.append(at[::BLOCK].copy())
+    return words, np.concatenate(checkpoints)
 
 
 def unpacked(words: np.ndarray, checkpoints: np.ndarray, count: int, lengths: np.ndarray) -> np.ndarray:

@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ class Tokenizer:
         plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
         for at in range(0, len(plain), 1000):
             some = plain[at : at + 1000]
-            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, np.int32)
+            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.int32)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some):
                 self.ends.extend((len(self.ids) + ends).tolist())
@@ -130,12 +131,11 @@ def encoded(docs: DataFrame, path: str, end: int) -> DataFrame:
         known = tokenizer(path)
         kind = np.min_scalar_type(known.library.get_vocab_size())
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for rows in in_chunks([len(t) for t in texts], CHUNK):
-                ids, counts = known.encode(texts[rows], end)
+            for rows in in_chunks(pc.utf8_length(batch.column(1)).to_pylist(), CHUNK):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                ids, counts = known.encode(part.column(1).to_pylist(), end)
                 ends = np.append(0, np.cumsum(counts) * kind.itemsize)
                 data = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids.astype(kind))])
-                part = batch.slice(rows.start, rows.stop - rows.start)
                 width = pa.array(np.full(len(counts), kind.itemsize, np.int32))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), width, data.cast(pa.binary())], ["doc_id", "row", "width", "ids"])
 
@@ -146,7 +146,8 @@ def encoded(docs: DataFrame, path: str, end: int) -> DataFrame:
 
 
 def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x, f"<u{w}") for w, x in zip(batch.column("width").to_pylist(), batch.column("ids").to_pylist())]
+    """The ids of each row, as views of the batch."""
+    return [np.frombuffer(x.as_buffer(), f"<u{w}") for w, x in zip(batch.column("width").to_pylist(), batch.column("ids"))]
 
 
 def id_counts(rows: DataFrame) -> np.ndarray:
@@ -154,9 +155,11 @@ def id_counts(rows: DataFrame) -> np.ndarray:
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.concatenate(_arrays(batch)))
-            total = np.pad(total, (0, max(0, len(found) - len(total))))
-            total[: len(found)] += found
+            arrays = _arrays(batch)
+            for rows in in_chunks([len(a) for a in arrays], CHUNK):
+                found = np.bincount(np.concatenate(arrays[rows]), minlength=len(total))
+                found[: len(total)] += total
+                total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 

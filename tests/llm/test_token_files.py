@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -26,6 +27,19 @@ def test_codes_round_trip_within_the_limit(size):
     assert (unpacked(words, checkpoints, len(ids), lengths) == ids).all()
 
 
+def test_packing_takes_little_memory_beside_the_ids():
+    ids = np.random.default_rng(3).integers(0, 300, 2_000_000).astype(np.uint16)
+    lengths = code_lengths(np.bincount(ids))
+    codes = canonical(lengths)[1]
+    tracemalloc.start()
+    try:
+        words, checkpoints = packed(ids, lengths, codes)
+        assert tracemalloc.get_traced_memory()[1] < 10 * len(ids)
+    finally:
+        tracemalloc.stop()
+    assert (unpacked(words, checkpoints, len(ids), lengths) == ids).all()
+
+
 def test_lengths_are_the_best_without_a_limit_in_reach():
     assert sorted(code_lengths(np.array([1, 1, 2, 3, 5, 0]))) == [0, 1, 2, 3, 4, 4]
 
