@@ -36,14 +36,16 @@ from arealens.llm.spans import in_chunks, numbered, span_hashes, spans
 from arealens.session import fresh_dir
 
 #: Characters tokenized at once, tokens per file, and the words a worker remembers.
-CHUNK, FILE_TOKENS, MAX_WORDS = 1 << 19, 4_000_000, 250_000
+CHUNK, FILE_TOKENS, MAX_WORDS = 1 << 19, 4_000_000, 1_000_000
+#: Closes the sorted keys of words, so that every search ends at a key.
+LAST_KEY = np.uint64((1 << 64) - 1)
 NO_ID = -(1 << 63)
 #: A text that only tokenizers of the expected kind encode word by word.
 PROBE = "One two,  Three's\n\tfour-FIVE (six) 78 n\u00e9e."
 
 
 class Tokenizer:
-    """A tokenizer file and the ids of the words it has met.
+    """A tokenizer file and the ids of the words it has met, which it tells apart by 64-bit hashes.
 
     For tokenizers that lower case, drop white space and never join a letter
     with a mark other than the apostrophe, so that a text's ids are those of
@@ -53,9 +55,13 @@ class Tokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer as Library
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.library = Library.from_file(path)
         self.library.encode_special_tokens = True
+        # The same model without the steps that change no word of the letters a to z.
+        self.plain = Library(self.library.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         ends = [i for token, i in self.library.get_vocab().items() if token.endswith("</w>")]
         self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
         self.ends_word[ends] = True
@@ -65,50 +71,81 @@ class Tokenizer:
         self.restart()
 
     def restart(self) -> None:
-        self.words: dict[str, int] = {}
+        """Know no words. Word ``i`` has the ids from ``ends[i]`` to ``ends[i + 1]``; ``places`` follow the sorted ``keys``."""
         self.ids, self.ends = array("i"), array("q", [0])
-
-    def learn(self, words: list[str]) -> None:
+        self.keys, self.places = np.array([LAST_KEY]), np.array([-1])
+        self.met_again = np.zeros(0, bool)
+
+    def forget(self) -> None:
+        """Keep only the words met again since the last time."""
+        kept = np.append(self.met_again[self.places[:-1]], True)
+        bounds, places = np.array(self.ends), self.places[kept][:-1]
+        counts = bounds[places + 1] - bounds[places]
+        ids = np.array(self.ids)[spans(bounds[places], counts)]
+        self.ids, self.ends = array("i", ids.tobytes()), array("q", np.append(0, np.cumsum(counts)).tobytes())
+        self.keys, self.places = self.keys[kept], np.append(np.arange(len(places)), -1)
+        self.met_again = np.zeros(len(places), bool)
+
+    def learn(self, words: list[str]) -> np.ndarray:
         """Ask the library for new words; those of letters many at a time, as each ends where a token says so."""
-        plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
-        for at in range(0, len(plain), 1000):
-            some = plain[at : at + 1000]
-            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some):
-                self.ends.extend((len(self.ids) + ends).tolist())
-                self.ids.frombytes(ids.tobytes())
-            else:  # lower case turned a letter into a letter and a mark
-                self.learn_apart(some)
-        for at in range(0, len(other), 1000):
-            self.learn_apart(other[at : at + 1000])
-        self.words.update(zip(plain + other, range(len(self.words), len(self.words) + len(words))))
+        kinds = np.array([2 if not w.isalpha() else 0 if w.isascii() else 1 for w in words], np.int8)
+        order = np.argsort(kinds, kind="stable")
+        for library, rows in zip((self.plain, self.library, None), np.split(order, np.searchsorted(kinds[order], [1, 2]))):
+            for at in range(0, len(rows), 1000):
+                some = [words[i] for i in rows[at : at + 1000].tolist()]
+                if library is None or not self.learn_together(library, some):
+                    self.learn_apart(some)
+        places = np.empty(len(words), np.int64)
+        places[order] = np.arange(len(self.met_again), len(self.met_again) + len(words))
+        self.met_again = np.append(self.met_again, np.zeros(len(words), bool))
+        return places
+
+    def learn_together(self, library, words: list[str]) -> bool:
+        """False, and nothing learnt, where lower case turned a letter into a letter and a mark."""
+        ids = np.array(library.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return False
+        self.ends.extend((len(self.ids) + ends).tolist())
+        self.ids.frombytes(ids.tobytes())
+        return True
 
     def learn_apart(self, words: list[str]) -> None:
         for found in self.library.encode_batch_fast(words, add_special_tokens=False):
             self.ids.extend(found.ids)
             self.ends.append(len(self.ids))
 
+    def places_of(self, keys: np.ndarray, text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The places of distinct words, given by their keys and where they stand in a text; learns new ones."""
+        order = np.argsort(keys)
+        keys = keys[order]
+        at = np.searchsorted(self.keys, keys)
+        new, found = self.keys[at] != keys, self.places[at]
+        self.met_again[found[~new]] = True
+        found[new] = self.learn([text[a:z] for a, z in zip(starts[order[new]].tolist(), ends[order[new]].tolist())])
+        self.keys, self.places = np.insert(self.keys, at[new], keys[new]), np.insert(self.places, at[new], found[new])
+        places = np.empty_like(found)
+        places[order] = found
+        return places
+
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and each text's count."""
-        if len(self.words) > MAX_WORDS:
-            self.restart()
-        joined = " ".join([*texts, ""])
-        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        if len(self.met_again) > MAX_WORDS:
+            self.forget()
+        codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4")
         kind = _KINDS[np.minimum(codes, 128)]
         before = np.concatenate([[BLANK], kind[:-1]])
         apart = ((kind == LETTER) & (before == MARK)) | ((kind == MARK) & (before == LETTER))
         starts = np.flatnonzero((kind != BLANK) & ((before == BLANK) | apart))
         ends = np.flatnonzero((before != BLANK) & ((kind == BLANK) | apart))
-        codes = np.where((codes >= 65) & (codes <= 90), codes + np.uint32(32), codes)
+        codes = codes | ((kind == LETTER) * np.uint32(32))
         joined = codes.tobytes().decode("utf-32-le")
-        numbers, first = numbered(span_hashes(codes, starts, ends))
-        distinct = [joined[a:z] for a, z in zip(starts[first].tolist(), ends[first].tolist())]
-        self.learn([w for w in distinct if w not in self.words])
-        at = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))[numbers]
-        bounds = np.array(self.ends)
+        keys = span_hashes(codes, starts, ends)
+        numbers, first = numbered(keys)
+        at = self.places_of(keys[first], joined, starts[first], ends[first])[numbers]
+        bounds = np.frombuffer(self.ends, np.int64)
         counts = bounds[at + 1] - bounds[at]
-        ids = np.array(self.ids)[spans(bounds[at], counts)]
+        ids = np.frombuffer(self.ids, np.int32)[spans(bounds[at], counts)]
         text_ends = np.cumsum([len(t) + 1 for t in texts])
         sizes = np.bincount(np.searchsorted(text_ends, starts, side="right"), weights=counts, minlength=len(texts)).astype(np.int64)
         return np.insert(ids, np.cumsum(sizes), end), sizes + 1

@@ -63,6 +63,19 @@ def test_files_return_the_library_s_ids_in_order(spark, monkeypatch):
         start += len(want)
 
 
+def test_words_met_again_are_asked_for_once(monkeypatch):
+    monkeypatch.setattr(token_files, "MAX_WORDS", 100)
+    known, asked, draw = token_files.Tokenizer(path()), [], random.Random(5)
+    learn = known.learn
+    monkeypatch.setattr(known, "learn", lambda words: asked.extend(words) or learn(words))
+    common = "These words, 42 of them, are in every text."
+    for _ in range(30):
+        text = " ".join([common, *("".join(draw.choices("abcdefgh", k=9)) for _ in range(40))])
+        assert known.encode([text], 1)[0].tolist() == [*known.library.encode(text, add_special_tokens=False).ids, 1]
+    assert [asked.count(word) for word in ("these", "words", "42", ",")] == [1, 1, 1, 1]
+    assert len(known.met_again) < 300
+
+
 def test_empty_table(spark):
     out = fresh_dir(spark, "test-files")
     assert read_files(write_files(encoded(documents(spark, []), path(), 1), out), out).count() == 0
